@@ -22,6 +22,7 @@ from martwright.operators.fact import build_fact
 from martwright.operators.keys import number_rows
 from martwright.operators.quality import DEFAULT_TABLE_NAME, run_checks
 from martwright.schemas import FACT_COLUMNS
+from martwright.sources.landing import spread_for_cpu
 from martwright.sources.warehouse import DIMENSIONS, Warehouse
 
 STEPS = ("land", "structured", "mart", "checks")
@@ -64,7 +65,7 @@ def load_structured(wh: Warehouse, raw: DataFrame, as_of) -> DataFrame:
     """
     wh.create_tables()
     start, end = rolling_window(as_of)
-    cleaned = with_cleaned(_with_landing_meta(raw), keep_raw=True)
+    cleaned = with_cleaned(spread_for_cpu(_with_landing_meta(raw)), keep_raw=True)
     wh.replace_structured(structured_rows(cleaned, start, end))
     wh.replace_quarantine(quarantined(cleaned))
     return wh.structured()
