@@ -80,3 +80,44 @@ def insert_new(existing: DataFrame, candidates: DataFrame, key: str, start_after
     """The dimension after the insert: every existing member plus the new ones."""
     added = new_members(existing, candidates, key, start_after).rows
     return existing.select("id", key).unionByName(added.select("id", key))
+
+
+def all_candidates(structured: DataFrame, start, end, keys: dict[str, str]) -> DataFrame:
+    """Candidate members of every dimension at once, as (kind, member) rows.
+
+    The five labels of each row dated in the window are stacked and made
+    distinct in one shuffle (combined map-side), instead of one pass per
+    dimension.  ``keys`` maps each kind to its natural key column name.
+    """
+    dated = structured.where(window_dated(F.col("sale_date"), start, end))
+    pairs = F.array(
+        *[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("member")) for kind, (col, _) in MEMBER_SOURCES.items()]
+    )
+    stacked = dated.select(F.inline(pairs))
+    keep = F.col("member").isNotNull()
+    for kind, (_, excluded) in MEMBER_SOURCES.items():
+        if excluded is not None:
+            keep = keep & ~((F.col("kind") == kind) & (F.col("member") == F.lit(excluded)))
+    return stacked.where(keep).distinct()
+
+
+def number_new_members(candidates: DataFrame, existing: DataFrame, start_after: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """Number the (kind, member) candidates that ``existing`` lacks, per kind above ``start_after[kind]``.
+
+    Rows are numbered once in (kind, member) order across all kinds; each
+    kind's first position (one small row per kind) turns global positions
+    into per-kind ids.  Returns the numbered (kind, member, id) rows and the
+    largest id per kind that received members.
+    """
+    unseen = candidates.join(existing.select("kind", "member"), ["kind", "member"], "left_anti")
+    numbered = number_rows(unseen, 0, id_col="_pos", order_by=["kind", "member"])
+    if not numbered.count:
+        return numbered.rows.select("kind", "member", F.col("_pos").alias("id")), {}
+    bounds = numbered.rows.groupBy("kind").agg(F.min("_pos").alias("lo"), F.count(F.lit(1)).alias("n")).collect()
+    first = {r["kind"]: int(r["lo"]) for r in bounds}
+    last = {r["kind"]: start_after.get(r["kind"], 0) + int(r["n"]) for r in bounds}
+    base = F.lit(None).cast("bigint")
+    for kind, lo in first.items():
+        base = F.when(F.col("kind") == kind, F.lit(start_after.get(kind, 0) - lo + 1)).otherwise(base)
+    rows = numbered.rows.select("kind", "member", (F.col("_pos") + base).cast("bigint").alias("id"))
+    return rows, last

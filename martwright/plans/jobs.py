@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.cleaning import RULES, bad_columns, with_cleaned
 from martwright.functions.windows import as_date, rolling_window, window_dated, window_or_undated
-from martwright.operators.dimensions import candidate_members, new_members
+from martwright.operators.dimensions import all_candidates, number_new_members
 from martwright.operators.fact import build_fact
 from martwright.operators.keys import number_rows
 from martwright.operators.quality import DEFAULT_TABLE_NAME, run_checks
@@ -74,31 +74,47 @@ def load_structured(wh: Warehouse, raw: DataFrame, as_of) -> DataFrame:
 def add_dimension_members(wh: Warehouse, structured: DataFrame, start, end) -> dict[str, int]:
     """Append each dimension's unseen members from rows dated in the window; returns how many were added.
 
-    The high-water mark advances before the members are written, so ids are
-    never handed out twice, even when a run stops in between.
+    All five dimensions share one candidate pass, one anti-join and one
+    numbering job.  The high-water marks advance before the members are
+    written, so ids are never handed out twice, even when a run stops in
+    between.
     """
-    added = {}
-    for kind, (key, _, _) in DIMENSIONS.items():
-        table = f"dim_{kind}"
-        candidates = candidate_members(structured, kind, start, end, key=key)
-        numbered = new_members(wh.dimension(kind), candidates, key, wh.high_water(table))
-        if numbered.count:
-            wh.advance_high_water(table, numbered.last_id)
-            wh.append_dimension(kind, numbered.rows)
-        added[kind] = numbered.count
-    return added
-
-
-def replace_fact_window(wh: Warehouse, new_rows: DataFrame, start, end, new_dates: list) -> None:
-    """Replace the fact's partitions dated in ``[start, end]`` and the undated one by ``new_rows``.
-
-    Partitions that get new rows are overwritten dynamically; stored window
-    partitions that get none are emptied, so no stale date survives.
+    keys = {kind: key for kind, (key, _, _) in DIMENSIONS.items()}
+    existing = None
+    for kind, key in keys.items():
+        part = wh.dimension(kind).select(F.lit(kind).alias("kind"), F.col(key).alias("member"))
+        existing = part if existing is None else existing.unionByName(part)
+    marks = {kind: wh.high_water(f"dim_{kind}") for kind in keys}
+    candidates = all_candidates(structured, start, end, keys)
+    rows, last = number_new_members(candidates, existing, marks)
+    if not last:
+        return {kind: 0 for kind in keys}
+    wh.advance_high_waters({f"dim_{kind}": v for kind, v in last.items()})
+    for kind in last:
+        wh.append_dimension(
+            kind, rows.where(F.col("kind") == kind).select("id", F.col("member").alias(keys[kind]))
+        )
+    return {kind: last.get(kind, marks[kind]) - marks[kind] for kind in keys}
+
+
+def replace_fact_window(wh: Warehouse, new_rows: DataFrame, start, end, new_months: set) -> None:
+    """Replace the fact's rows dated in ``[start, end]`` and its undated rows by ``new_rows``.
+
+    The fact is stored in monthly partitions, so every month the window
+    touches is rewritten whole: its rows dated outside the window (only the
+    two edge months can have any) are checkpointed and written back together
+    with the new rows.  Stored months that end up with no rows are emptied,
+    so no stale date survives.  ``new_months`` are the months (None for
+    undated) that ``new_rows`` holds.
     """
-    stored = wh.fact_dates(start, end)
-    wh.write_fact_partitions(new_rows)
-    fresh = set(new_dates)
-    wh.empty_fact_partitions([d for d in stored if d not in fresh])
+    stored = wh.fact_months(start, end)
+    kept = wh.fact(start, end).where(~window_or_undated(F.col("sale_date"), start, end))
+    # The write below overwrites the partitions these rows are read from.
+    kept = kept.checkpoint(eager=True)
+    kept_months = {r[0] for r in kept.select(F.trunc("sale_date", "month")).distinct().collect()}
+    wh.write_fact_months(kept.unionByName(new_rows.select(*FACT_COLUMNS)))
+    filled = set(new_months) | kept_months
+    wh.empty_fact_months([m for m in stored if m not in filled])
 
 
 def load_fact(wh: Warehouse, as_of, max_broadcast_rows: int | None = None) -> DataFrame:
@@ -112,12 +128,15 @@ def load_fact(wh: Warehouse, as_of, max_broadcast_rows: int | None = None) -> Da
     numbered = number_rows(rows, wh.high_water("sales_fact"), id_col="_fact_id", stable=True)
     dims = {kind: wh.dimension(kind) for kind in DIMENSIONS}
     kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
-    built = build_fact(numbered.rows, dims, start, end, keep_cols=["_fact_id"], **kwargs)
+    built = build_fact(
+        numbered.rows, dims, start, end, keep_cols=["_fact_id"], dim_rows=wh.dimension_sizes(), **kwargs
+    )
     new_rows = built.withColumnRenamed("_fact_id", "id").select(*FACT_COLUMNS)
-    new_dates = [r[0] for r in rows.select("sale_date").distinct().collect()]  # at most one per window date
+    # At most one row per month of the window, plus one for undated rows.
+    new_months = {r[0] for r in rows.select(F.trunc("sale_date", "month")).distinct().collect()}
 
     wh.advance_high_water("sales_fact", numbered.last_id)
-    replace_fact_window(wh, new_rows, start, end, new_dates)
+    replace_fact_window(wh, new_rows, start, end, new_months)
     return wh.fact()
 
 
@@ -142,7 +161,7 @@ def run_quality_checks(
     wh.create_tables()
     start, end = rolling_window(as_of)
     run_ts = run_ts or dt.datetime.now().replace(tzinfo=None)
-    rows = run_checks(wh.structured(), wh.fact(), start, end, table_name)
+    rows = run_checks(wh.structured(), wh.fact(start, end), start, end, table_name)
     first = wh.high_water("check_log")
     logged = rows.select(
         (F.lit(first) + F.col("check_no")).cast("bigint").alias("check_id"),

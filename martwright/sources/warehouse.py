@@ -6,8 +6,8 @@ Layout (each entry is a folder of Parquet files):
 ``structured_sales``   cleaned rows of the current window, replaced by every load
 ``quarantine``         landing rows that could not be parsed, replaced by every load
 ``dim_<kind>``         insert-only dimensions, appended
-``sales_fact``         the fact, partitioned by ``sale_date`` (NULL dates in the
-                       default partition); loads replace whole date partitions
+``sales_fact``         the fact, stored by sale date in monthly partitions (NULL
+                       dates in the default partition); loads replace whole months
 ``check_log``          data-quality results, appended
 ``_high_water``        append-only record of the largest id handed out per table
 
@@ -60,9 +60,15 @@ HIGH_WATER_SCHEMA = T.StructType(
     ]
 )
 
-FACT_PARTITION = "sale_date"
-_FACT_DATA_SCHEMA = T.StructType([f for f in FACT_SCHEMA.fields if f.name != FACT_PARTITION])
-_FACT_READ_SCHEMA = T.StructType(_FACT_DATA_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.DateType(), True)])
+# The fact is stored by sale date, one partition per calendar month (its first
+# day), undated rows in the default partition.
+FACT_PARTITION = "sale_month"
+_FACT_DATA_SCHEMA = FACT_SCHEMA
+_FACT_READ_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.DateType(), True)])
+
+
+def _month_of(value) -> dt.date:
+    return as_date(value).replace(day=1)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -79,6 +85,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # High-water marks read or written through this object.  One writer
+        # runs loads at a time, so the stored marks cannot move underneath it.
+        self._marks: dict[str, int] = {}
 
     # -- paths and generic helpers -------------------------------------------------
     def path(self, table: str) -> str:
@@ -99,15 +108,16 @@ class Warehouse:
         writer.parquet(self.path(table))
 
     def create_tables(self) -> None:
-        """Create every table that does not exist yet, empty; existing tables are left alone."""
-        self._create_if_absent("raw_sales", RAW_SCHEMA)
-        self._create_if_absent("structured_sales", STRUCTURED_SCHEMA)
-        self._create_if_absent("quarantine", QUARANTINE_SCHEMA)
+        """Create, empty, every table a job may read before it writes it; existing tables are left alone.
+
+        The raw, structured and quarantine tables are always written before
+        they are read, so they appear with their first load.
+        """
         for kind, (key, _, _) in DIMENSIONS.items():
             self._create_if_absent(f"dim_{kind}", dimension_schema(key))
-        self._create_if_absent("sales_fact", FACT_SCHEMA, [FACT_PARTITION])
+        if not self.exists("sales_fact"):
+            self.empty_fact_months([None])
         self._create_if_absent("check_log", CHECK_LOG_SCHEMA)
-        self._create_if_absent("_high_water", HIGH_WATER_SCHEMA)
 
     # -- raw, structured and quarantine: replaced as a whole ------------------------
     def replace_raw(self, raw: DataFrame) -> None:
@@ -139,59 +149,82 @@ class Warehouse:
         key = DIMENSIONS[kind][0]
         return self._read(f"dim_{kind}", dimension_schema(key))
 
+    def dimension_sizes(self) -> dict[str, int]:
+        """Members per dimension, counted in one job (Parquet answers row counts from file footers)."""
+        counts = None
+        for kind in DIMENSIONS:
+            c = self.dimension(kind).select(F.lit(kind).alias("kind"))
+            counts = c if counts is None else counts.unionByName(c)
+        sizes = dict(counts.groupBy("kind").count().collect())
+        return {kind: int(sizes.get(kind, 0)) for kind in DIMENSIONS}
+
     def append_dimension(self, kind: str, members: DataFrame) -> None:
         key = DIMENSIONS[kind][0]
         members.select(F.col("id").cast("bigint"), F.col(key).cast("string")).write.mode("append").parquet(
             self.path(f"dim_{kind}")
         )
 
-    # -- fact: partitioned by sale_date ------------------------------------------
-    def fact(self) -> DataFrame:
+    # -- fact: partitioned by sale month ---------------------------------------------
+    def fact(self, start=None, end=None, undated: bool = False) -> DataFrame:
+        """The fact's 16 columns.
+
+        With ``start`` and ``end`` only the month partitions that can hold
+        dates of ``[start, end]`` are read (plus the undated partition when
+        ``undated``); callers still filter on ``sale_date`` itself.
+        """
         df = (
             self.spark.read.schema(_FACT_READ_SCHEMA)
             .option("basePath", self.path("sales_fact"))
             .parquet(self.path("sales_fact"))
         )
+        if start is not None and end is not None:
+            month = F.col(FACT_PARTITION)
+            keep = month.between(F.lit(_month_of(start)), F.lit(_month_of(end)))
+            df = df.where(keep | month.isNull() if undated else keep)
         return df.select(*FACT_COLUMNS)
 
-    def write_fact_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the ``sale_date`` partitions that ``rows`` has rows for."""
+    def write_fact_months(self, rows: DataFrame) -> None:
+        """Replace exactly the month partitions that ``rows`` has rows for, rows ordered by date.
+
+        A rebalance on the month lets adaptive execution split a heavy month
+        over several tasks and merge light ones, so files stay near the
+        target size whatever the skew between months.
+        """
         (
             rows.select(*FACT_COLUMNS)
+            .withColumn(FACT_PARTITION, F.trunc(F.col("sale_date"), "month"))
             .hint("rebalance", FACT_PARTITION)
+            .sortWithinPartitions(FACT_PARTITION, "sale_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(FACT_PARTITION)
             .parquet(self.path("sales_fact"))
         )
 
-    def empty_fact_partitions(self, dates: list) -> None:
-        """Leave the given ``sale_date`` partitions with no rows (``None`` is the undated partition).
+    def empty_fact_months(self, months: list) -> None:
+        """Leave the given month partitions with no rows (``None`` is the undated partition).
 
         Each partition is overwritten with a zero-row file, which is how Spark
         replaces a partition by nothing.
         """
         empty = self.spark.createDataFrame([], _FACT_DATA_SCHEMA)
-        for d in dates:
-            value = "__HIVE_DEFAULT_PARTITION__" if d is None else as_date(d).isoformat()
+        for m in months:
+            value = "__HIVE_DEFAULT_PARTITION__" if m is None else as_date(m).isoformat()
             empty.write.mode("overwrite").parquet(f"{self.path('sales_fact')}/{FACT_PARTITION}={value}")
 
-    def fact_dates(self, start, end) -> list:
-        """The stored ``sale_date`` partitions in ``[start, end]`` plus the undated one, if present.
+    def fact_months(self, start, end) -> list:
+        """Stored month partitions that can hold dates of ``[start, end]``, plus the undated one if present.
 
-        Partition pruning keeps this to the window's partitions and the scan
-        reads no data columns; at most one value per date comes back.
+        Only partition values are read; at most one row per month comes back.
         """
-        from martwright.functions.windows import window_or_undated
-
-        rows = (
-            self.fact()
-            .where(window_or_undated(F.col(FACT_PARTITION), start, end))
-            .select(FACT_PARTITION)
-            .distinct()
-            .collect()
+        df = (
+            self.spark.read.schema(_FACT_READ_SCHEMA)
+            .option("basePath", self.path("sales_fact"))
+            .parquet(self.path("sales_fact"))
         )
-        return [r[0] for r in rows]
+        month = F.col(FACT_PARTITION)
+        keep = month.between(F.lit(_month_of(start)), F.lit(_month_of(end))) | month.isNull()
+        return [r[0] for r in df.where(keep).select(FACT_PARTITION).distinct().collect()]
 
     # -- check log: append-only ------------------------------------------------------
     def check_log(self) -> DataFrame:
@@ -208,22 +241,37 @@ class Warehouse:
 
         Deletes never lower it, so ids freed by a replaced window are not reused.
         """
-        row = (
+        if table not in self._marks:
+            self._load_marks()
+        return self._marks.get(table, 0)
+
+    def _load_marks(self) -> None:
+        """Read every table's mark in one small aggregate."""
+        if not self.exists("_high_water"):
+            return
+        rows = (
             self._read("_high_water", HIGH_WATER_SCHEMA)
-            .where(F.col("table_name") == table)
-            .agg(F.max("high_water"))
-            .collect()[0][0]
-        )
-        return int(row or 0)
+            .groupBy("table_name")
+            .agg(F.max("high_water").alias("m"))
+            .collect()
+        )  # one row per warehouse table
+        for r in rows:
+            self._marks[r[0]] = max(int(r[1]), self._marks.get(r[0], 0))
+
+    def advance_high_waters(self, marks: dict[str, int]) -> None:
+        """Record new marks for several tables in one append; called before rows with those ids are written."""
+        rising = {t: int(v) for t, v in marks.items() if v > self.high_water(t)}
+        if not rising:
+            return
+        now = dt.datetime.now().replace(tzinfo=None)
+        self.spark.createDataFrame([(t, v, now) for t, v in rising.items()], HIGH_WATER_SCHEMA).coalesce(
+            1
+        ).write.mode("append").parquet(self.path("_high_water"))
+        self._marks.update(rising)
 
     def advance_high_water(self, table: str, value: int) -> None:
         """Record ``value`` as used for ``table``; called before rows with those ids are written."""
-        if value <= self.high_water(table):
-            return
-        now = dt.datetime.now().replace(tzinfo=None)
-        self.spark.createDataFrame([(table, int(value), now)], HIGH_WATER_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path("_high_water"))
+        self.advance_high_waters({table: value})
 
     # -- seeding from existing tables -----------------------------------------------
     def seed(
@@ -234,22 +282,25 @@ class Warehouse:
     ) -> None:
         """Copy existing dimensions, fact and check log into an empty warehouse.
 
-        Each table's high-water mark starts at its largest id.
+        Each table's high-water mark starts at its largest id; tables not
+        given are created empty.
         """
-        self.create_tables()
+        marks = {}
         for kind, df in (dimensions or {}).items():
             key = DIMENSIONS[kind][0]
             df = df.select(F.col("id").cast("bigint"), F.col(key).cast("string"))
             df.write.mode("overwrite").parquet(self.path(f"dim_{kind}"))
-            self.advance_high_water(f"dim_{kind}", _max_id(self.dimension(kind), "id"))
+            marks[f"dim_{kind}"] = _max_id(self.dimension(kind), "id")
         if fact is not None:
-            self.write_fact_partitions(fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
-            self.advance_high_water("sales_fact", _max_id(self.fact(), "id"))
+            self.write_fact_months(fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
+            marks["sales_fact"] = _max_id(self.fact(), "id")
         if check_log is not None:
             check_log.select(*[F.col(f.name).cast(f.dataType) for f in CHECK_LOG_SCHEMA.fields]).write.mode(
                 "overwrite"
             ).parquet(self.path("check_log"))
-            self.advance_high_water("check_log", _max_id(self.check_log(), "check_id"))
+            marks["check_log"] = _max_id(self.check_log(), "check_id")
+        self.advance_high_waters(marks)
+        self.create_tables()
 
 
 def _max_id(df: DataFrame, col: str) -> int:
