@@ -57,14 +57,19 @@ def structured_rows(cleaned: DataFrame, start, end) -> DataFrame:
     return cleaned.where(~F.col("_bad") & window_or_undated(F.col("sale_date"), start, end)).select(*RULES)
 
 
-def load_structured(wh: Warehouse, raw: DataFrame, as_of) -> DataFrame:
+def _window(as_of, window) -> tuple:
+    return tuple(window) if window is not None else rolling_window(as_of)
+
+
+def load_structured(wh: Warehouse, raw: DataFrame, as_of=None, window=None) -> DataFrame:
     """Clean every raw row; replace the structured table with the good rows of the window, quarantine the rest.
 
-    Both writes are map-only passes over the raw rows.  Returns the structured
+    Both writes are map-only passes over the raw rows.  ``window`` (start,
+    end) replaces the rolling window of ``as_of``.  Returns the structured
     table read back.
     """
     wh.create_tables()
-    start, end = rolling_window(as_of)
+    start, end = _window(as_of, window)
     cleaned = with_cleaned(spread_for_cpu(_with_landing_meta(raw)), keep_raw=True)
     wh.replace_structured(structured_rows(cleaned, start, end))
     wh.replace_quarantine(quarantined(cleaned))
@@ -117,13 +122,13 @@ def replace_fact_window(wh: Warehouse, new_rows: DataFrame, start, end, new_mont
     wh.empty_fact_months([m for m in stored if m not in filled])
 
 
-def load_fact(wh: Warehouse, as_of, max_broadcast_rows: int | None = None) -> DataFrame:
+def load_fact(wh: Warehouse, as_of=None, max_broadcast_rows: int | None = None, window=None) -> DataFrame:
     """Replace the fact's window and undated rows with rows built against the stored dimensions.
 
     Fact ids are numbered on the structured scan before any join, so that no
     shuffle is needed to hand them out.  Returns the whole fact read back.
     """
-    start, end = rolling_window(as_of)
+    start, end = _window(as_of, window)
     rows = wh.structured().where(window_or_undated(F.col("sale_date"), start, end))
     numbered = number_rows(rows, wh.high_water("sales_fact"), id_col="_fact_id", stable=True)
     dims = {kind: wh.dimension(kind) for kind in DIMENSIONS}
@@ -140,26 +145,30 @@ def load_fact(wh: Warehouse, as_of, max_broadcast_rows: int | None = None) -> Da
     return wh.fact()
 
 
-def load_mart(wh: Warehouse, as_of, max_broadcast_rows: int | None = None) -> DataFrame:
+def load_mart(wh: Warehouse, as_of=None, max_broadcast_rows: int | None = None, window=None) -> DataFrame:
     """Add new dimension members, then replace the fact's window and undated rows.
 
     Dimensions are written before the fact.  Returns the whole fact read back.
     """
     wh.create_tables()
-    start, end = rolling_window(as_of)
+    start, end = _window(as_of, window)
     add_dimension_members(wh, wh.structured(), start, end)
-    return load_fact(wh, as_of, max_broadcast_rows)
+    return load_fact(wh, as_of, max_broadcast_rows, window=(start, end))
 
 
 def run_quality_checks(
-    wh: Warehouse, as_of, run_ts: dt.datetime | None = None, table_name: str = DEFAULT_TABLE_NAME
+    wh: Warehouse,
+    as_of=None,
+    run_ts: dt.datetime | None = None,
+    table_name: str = DEFAULT_TABLE_NAME,
+    window=None,
 ) -> DataFrame:
     """Run the six checks on the window and append them to the check log with one run timestamp.
 
     Returns the six rows as logged, in check order.
     """
     wh.create_tables()
-    start, end = rolling_window(as_of)
+    start, end = _window(as_of, window)
     run_ts = run_ts or dt.datetime.now().replace(tzinfo=None)
     rows = run_checks(wh.structured(), wh.fact(start, end), start, end, table_name)
     first = wh.high_water("check_log")
@@ -184,29 +193,32 @@ def run_quality_checks(
 def nightly_load(
     wh: Warehouse,
     landing: DataFrame,
-    as_of,
+    as_of=None,
     run_ts: dt.datetime | None = None,
     table_name: str = DEFAULT_TABLE_NAME,
     until: str = "checks",
+    window=None,
 ) -> DataFrame | None:
     """Land, clean, model and check one load for ``as_of``; returns the six check rows.
 
     ``until`` ends the run after that step ("land", "structured", "mart" or
-    "checks"); running again from the start completes it.
+    "checks"); running again from the start completes it.  ``window``
+    (start, end) replaces the rolling window of ``as_of``; one window serves
+    every step of the run.
     """
     if until not in STEPS:
         raise ValueError(f"until must be one of {STEPS}")
-    as_of = as_date(as_of)
+    window = _window(as_date(as_of) if as_of is not None else None, window)
     land_raw_sales(wh, landing)
     if until == "land":
         return None
-    load_structured(wh, wh.raw(), as_of)
+    load_structured(wh, wh.raw(), window=window)
     if until == "structured":
         return None
-    load_mart(wh, as_of)
+    load_mart(wh, window=window)
     if until == "mart":
         return None
-    return run_quality_checks(wh, as_of, run_ts, table_name)
+    return run_quality_checks(wh, run_ts=run_ts, table_name=table_name, window=window)
 
 
 def backfill_mart(wh: Warehouse, landing: DataFrame, as_of_dates: list) -> DataFrame:

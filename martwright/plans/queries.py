@@ -38,7 +38,7 @@ from martwright.sources.jdbc import JdbcStore
 from martwright.sources.jdbc import publish_mart as publish_window
 from martwright.sources.jdbc import replicate_mart as replicate_to_store
 from martwright.sources.jdbc import stage_mart as stage_to_store
-from martwright.sources.landing import read_landing, read_table
+from martwright.sources.landing import read_landing, read_table, spread_for_cpu
 from martwright.sources.warehouse import DIMENSIONS, Warehouse
 
 LOAD_AS_OF = dt.date(2026, 6, 30)
@@ -59,8 +59,10 @@ CHECK_MONTHS = (dt.date(2024, 1, 1), dt.date(2026, 6, 1))
 # -- inputs -----------------------------------------------------------------------------
 
 
-def landing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_landing(spark, f"{folder.rstrip('/')}/sales_landing.parquet")
+def landing(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """The landed sales; ``spread`` balances a whole-table cleaning pass over all cores."""
+    rows = read_landing(spark, f"{folder.rstrip('/')}/sales_landing.parquet")
+    return spread_for_cpu(rows) if spread else rows
 
 
 def mart_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +81,7 @@ def check_log(spark: SparkSession, folder: str) -> DataFrame:
 def structured(spark: SparkSession, folder: str, as_of=LOAD_AS_OF) -> DataFrame:
     """The rows a structured load for ``as_of`` keeps, computed without writing anything."""
     start, end = rolling_window(as_of)
-    cleaned = C.with_cleaned(landing(spark, folder).select(*C.RULES))
+    cleaned = C.with_cleaned(landing(spark, folder, spread=True).select(*C.RULES))
     return jobs.structured_rows(cleaned, start, end)
 
 
@@ -241,7 +243,7 @@ def quarantine_malformed_rows(spark, folder):
     """Every landing row with a value the cleaning rules cannot parse, with its bad columns."""
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
     wh.create_tables()
-    wh.replace_quarantine(jobs.quarantined(C.with_cleaned(landing(spark, folder), keep_raw=True)))
+    wh.replace_quarantine(jobs.quarantined(C.with_cleaned(landing(spark, folder, spread=True), keep_raw=True)))
     return wh.quarantine()
 
 
@@ -310,7 +312,7 @@ def backfill_mart_windows(spark, folder):
 def backfill_quality_checks(spark, folder):
     """The six checks for every month from 2024-01 to 2026-06."""
     months = P.month_spine(CHECK_MONTHS[0], CHECK_MONTHS[1], spark)
-    source = C.with_cleaned(landing(spark, folder).select(*C.RULES)).where(~F.col("_bad")).select(*C.RULES)
+    source = C.with_cleaned(landing(spark, folder, spread=True).select(*C.RULES)).where(~F.col("_bad")).select(*C.RULES)
     rows = Q.checks_by_month(source, mart_history(spark, folder), months)
     return rows.select(
         "month", F.col("check_no").cast("int").alias("check_no"), "check_type", "status", "error_message"
@@ -484,7 +486,7 @@ def replicate_mart(spark, folder):
 
 
 def raw_anomaly_profile(spark, folder):
-    return P.raw_anomaly_profile(landing(spark, folder))
+    return P.raw_anomaly_profile(landing(spark, folder, spread=True))
 
 
 def duplicate_source_ids(spark, folder):
