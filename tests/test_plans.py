@@ -33,8 +33,9 @@ def test_check_window_scan_is_pruned(spark, data_dir):
 
     mart = queries.mart_history(spark, f"{data_dir}/sf0.001")
     df = check_completeness(mart, dt.date(2025, 9, 29), dt.date(2026, 3, 31))
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(sale_date)" in text
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    assert "GreaterThanOrEqual(sale_date,2025-09-29), LessThanOrEqual(sale_date,2026-03-31)" in text
     assert "customer_email" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
