@@ -37,13 +37,15 @@ def build_fact(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Fact rows for the structured rows dated in ``[start, end]`` or undated.
+    """Fact rows for the structured rows dated in ``[start, end]`` or undated (all rows when both are None).
 
     Returns the 15 non-id fact columns (plus ``keep_cols`` when given).  The
     row count of the filtered input is preserved: every dimension is unique on
     its key and every join is a left join.
     """
-    rows = structured.where(window_or_undated(F.col("sale_date"), start, end))
+    rows = structured
+    if start is not None or end is not None:
+        rows = rows.where(window_or_undated(F.col("sale_date"), start, end))
     for kind, (label, key, id_col, _) in FACT_LOOKUPS.items():
         n = (dim_rows or {}).get(kind)
         rows = lookup_join(rows, dims[kind], label, key, id_col, max_broadcast_rows, n)

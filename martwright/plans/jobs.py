@@ -76,9 +76,12 @@ def load_structured(wh: Warehouse, raw: DataFrame, as_of=None, window=None) -> D
     return wh.structured()
 
 
-def add_dimension_members(wh: Warehouse, structured: DataFrame, start, end) -> dict[str, int]:
+def add_dimension_members(wh: Warehouse, structured: DataFrame, start, end, return_rows: bool = False):
     """Append each dimension's unseen members from rows dated in the window; returns how many were added.
 
+    With ``return_rows`` it returns the added (kind, member, id) rows
+    instead, or None when nothing was added.
+
     All five dimensions share one candidate pass, one anti-join and one
     numbering job.  The high-water marks advance before the members are
     written, so ids are never handed out twice, even when a run stops in
@@ -93,12 +96,14 @@ def add_dimension_members(wh: Warehouse, structured: DataFrame, start, end) -> d
     candidates = all_candidates(structured, start, end, keys)
     rows, last = number_new_members(candidates, existing, marks)
     if not last:
-        return {kind: 0 for kind in keys}
+        return None if return_rows else {kind: 0 for kind in keys}
     wh.advance_high_waters({f"dim_{kind}": v for kind, v in last.items()})
     for kind in last:
         wh.append_dimension(
             kind, rows.where(F.col("kind") == kind).select("id", F.col("member").alias(keys[kind]))
         )
+    if return_rows:
+        return rows
     return {kind: last.get(kind, marks[kind]) - marks[kind] for kind in keys}
 
 
