@@ -25,7 +25,7 @@ class Cleaned(NamedTuple):
     bad: Column
 
 
-# Values the reference cleaning uses: sentinels for missing labels, the text
+# Values the cleaning rules rely on: sentinels for missing labels, the text
 # that marks an unknown date, the status values kept as they are, and the
 # widths of the target text columns.
 UNKNOWN_PRODUCT = "Unknown"
