@@ -23,7 +23,7 @@ from martwright.operators.keys import number_rows
 from martwright.operators.quality import DEFAULT_TABLE_NAME, run_checks
 from martwright.schemas import FACT_COLUMNS
 from martwright.sources.landing import spread_for_cpu
-from martwright.sources.warehouse import DIMENSIONS, Warehouse
+from martwright.sources.warehouse import DIMENSIONS, LOADED, OUTCOME, QUARANTINED, Warehouse
 
 STEPS = ("land", "structured", "mart", "checks")
 
@@ -64,18 +64,35 @@ def _window(as_of, window) -> tuple:
 def load_structured(wh: Warehouse, raw: DataFrame, as_of=None, window=None) -> DataFrame:
     """Clean every raw row; replace the structured table with the good rows of the window, quarantine the rest.
 
-    Both writes are map-only passes over the raw rows.  ``window`` (start,
-    end) replaces the rolling window of ``as_of``.  Returns the structured
-    table read back.
+    One map-only pass over the raw rows writes both tables.  ``window``
+    (start, end) replaces the rolling window of ``as_of``.  Returns the
+    structured table read back.
     """
     wh.create_tables()
     start, end = _window(as_of, window)
-    cleaned = with_cleaned(spread_for_cpu(_with_landing_meta(raw)), keep_raw=True)
-    wh.replace_structured(structured_rows(cleaned, start, end))
-    wh.replace_quarantine(quarantined(cleaned))
+    wh.replace_load_results(load_results(with_cleaned(spread_for_cpu(_with_landing_meta(raw)), keep_raw=True), start, end))
     return wh.structured()
 
 
+def load_results(cleaned: DataFrame, start, end) -> DataFrame:
+    """Rows of :func:`with_cleaned` (with raw kept) a load keeps, tagged with their ``outcome``.
+
+    Rows without a bad value dated in ``[start, end]`` or undated are
+    ``loaded`` with their cleaned values; rows with a bad value are
+    ``quarantined`` with their raw text, landing metadata and bad columns.
+    """
+    bad = F.col("_bad")
+    rows = cleaned.where(bad | window_or_undated(F.col("sale_date"), start, end))
+    return rows.select(
+        *[F.when(~bad, F.col(c)).alias(c) for c in RULES],
+        *[F.when(bad, F.col("_raw_" + c)).alias("raw_" + c) for c in RULES],
+        F.when(bad, F.col("batch_id")).alias("batch_id"),
+        F.when(bad, F.col("landed_at")).alias("landed_at"),
+        F.when(bad, bad_columns()).alias("bad_columns"),
+        F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(LOADED)).alias(OUTCOME),
+    )
+
+
 def add_dimension_members(wh: Warehouse, structured: DataFrame, start, end, return_rows: bool = False):
     """Append each dimension's unseen members from rows dated in the window; returns how many were added.
 

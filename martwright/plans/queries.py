@@ -494,7 +494,7 @@ def duplicate_source_ids(spark, folder):
 
 
 def late_arriving_rows(spark, folder):
-    return P.late_rows_by_landing_date(landing(spark, folder))
+    return P.late_rows_by_landing_date(landing(spark, folder, spread=True))
 
 
 def daily_volume_anomalies(spark, folder):

@@ -3,8 +3,10 @@
 Layout (each entry is a folder of Parquet files):
 
 ``raw_sales``          all-text landing copy, replaced by every load
-``structured_sales``   cleaned rows of the current window, replaced by every load
-``quarantine``         landing rows that could not be parsed, replaced by every load
+``load_results``       replaced by every load, in two partitions: ``outcome=loaded``
+                       is the structured table (cleaned rows of the window and
+                       undated rows), ``outcome=quarantined`` the landing rows
+                       that could not be parsed
 ``dim_<kind>``         insert-only dimensions, appended
 ``sales_fact``         the fact, stored by sale date in monthly partitions (NULL
                        dates in the default partition); loads replace whole months
@@ -52,6 +54,15 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+OUTCOME = "outcome"
+LOADED, QUARANTINED = "loaded", "quarantined"
+# Structured columns that share a name with raw columns hold the typed value
+# for loaded rows; quarantined rows keep their raw text in the raw_ columns.
+_LOAD_RESULT_FIELDS = list(STRUCTURED_SCHEMA.fields) + [
+    T.StructField("raw_" + f.name, T.StringType(), True) for f in RAW_SCHEMA.fields
+] + [f for f in QUARANTINE_SCHEMA.fields if f.name not in RAW_SCHEMA.fieldNames()]
+_LOAD_RESULT_SCHEMA = T.StructType(_LOAD_RESULT_FIELDS)
+
 HIGH_WATER_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -129,20 +140,50 @@ class Warehouse:
         return self._read("raw_sales", RAW_SCHEMA)
 
     def replace_structured(self, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in STRUCTURED_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self.path("structured_sales")
-        )
-
-    def structured(self) -> DataFrame:
-        return self._read("structured_sales", STRUCTURED_SCHEMA)
+        """Replace the structured table (and leave the quarantine empty)."""
+        self.replace_load_results(rows.withColumn(OUTCOME, F.lit(LOADED)))
 
     def replace_quarantine(self, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self.path("quarantine")
+        """Replace the quarantine (and leave the structured table empty); ``rows`` has the raw column names."""
+        raw = rows.select(
+            *[F.col(c).alias("raw_" + c) for c in RAW_SCHEMA.fieldNames()],
+            *[c for c in rows.columns if c not in RAW_SCHEMA.fieldNames()],
         )
+        self.replace_load_results(raw.withColumn(OUTCOME, F.lit(QUARANTINED)))
+
+    def replace_load_results(self, rows: DataFrame) -> None:
+        """Replace the structured table and the quarantine in one write.
+
+        ``rows`` carries ``outcome``: ``loaded`` rows fill the structured
+        columns, ``quarantined`` rows the raw columns, landing metadata and
+        bad columns; the other side's columns may be absent or NULL.  Both
+        tables are partitions of one folder, so one pass over the landing
+        writes both and a rerun replaces both.
+        """
+        cols = []
+        for f in _LOAD_RESULT_FIELDS:
+            cols.append(F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name))
+        rows.select(*cols, OUTCOME).write.mode("overwrite").partitionBy(OUTCOME).parquet(self.path("load_results"))
+
+    def _outcome(self, outcome: str) -> DataFrame | None:
+        part = f"{self.path('load_results')}/{OUTCOME}={outcome}"
+        if not path_exists(self.spark, part):
+            return None
+        return self.spark.read.schema(_LOAD_RESULT_SCHEMA).parquet(part)
+
+    def structured(self) -> DataFrame:
+        rows = self._outcome(LOADED)
+        if rows is None:
+            return self.spark.createDataFrame([], STRUCTURED_SCHEMA)
+        return rows.select(*STRUCTURED_SCHEMA.fieldNames())
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA)
+        rows = self._outcome(QUARANTINED)
+        if rows is None:
+            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        return rows.select(
+            *[F.col("raw_" + c).alias(c) for c in RAW_SCHEMA.fieldNames()], "batch_id", "landed_at", "bad_columns"
+        )
 
     # -- dimensions: insert-only ------------------------------------------------------
     def dimension(self, kind: str) -> DataFrame:
