@@ -127,8 +127,12 @@ def counts_by_type(chosen: DataFrame) -> DataFrame:
 def _status_columns(rows: DataFrame, statuses: list[str] | None) -> list[str]:
     if statuses is not None:
         return list(statuses)
-    # The distinct statuses name the output columns; Spark's pivot caps how many it accepts.
-    seen = {r[0] for r in rows.select("status").distinct().collect()}
+    # The distinct statuses name the output columns, so their number is capped
+    # as Spark caps pivot values; more than that is an error, not a truncation.
+    cap = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    seen = {r[0] for r in rows.select("status").distinct().limit(cap + 1).collect()}
+    if len(seen) > cap:
+        raise ValueError(f"more than {cap} distinct statuses; pass the status columns explicitly")
     return [s for s in KNOWN_STATUSES if s in seen] + sorted(seen - set(KNOWN_STATUSES))
 
 

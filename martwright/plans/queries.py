@@ -440,7 +440,8 @@ def dq_dashboard_report(spark, folder):
 def export_checks_csv(spark, folder):
     """The default check listing exported as CSV and read back as text."""
     out = new_run_folder(spark, "exports")
-    target = write_checks_csv(R.filter_checks(check_log(spark, folder), R.DEFAULT_LIMIT), out, LOG_RUN_TS)
+    listing = R.filter_checks(check_log(spark, folder), R.DEFAULT_LIMIT)
+    target = write_checks_csv(listing, out, LOG_RUN_TS, single_file=True)
     return read_export(spark, target)
 
 

@@ -31,10 +31,11 @@ def export_name(run_ts: dt.datetime) -> str:
     return run_ts.strftime("dq_checks_%Y%m%d_%H%M%S")
 
 
-def export_checks_csv(rows: DataFrame, out_dir: str, run_ts: dt.datetime, single_file: bool = True) -> str:
+def export_checks_csv(rows: DataFrame, out_dir: str, run_ts: dt.datetime, single_file: bool = False) -> str:
     """Write the listing as UTF-8 CSV with a header into ``out_dir/dq_checks_<run time>``; returns that folder.
 
-    ``single_file`` writes one file, for listings bounded by the dashboard limit.
+    ``single_file`` writes one file, for listings bounded by the dashboard
+    limit (at most 5,000 rows); an unbounded listing is written by every task.
     """
     target = f"{out_dir.rstrip('/')}/{export_name(run_ts)}"
     data = rows.select(*EXPORT_COLUMNS)

@@ -72,7 +72,7 @@ def test_csv_round_trip(spark, scratch):
     df = spark.createDataFrame(
         rows, "check_id bigint, check_type string, table_name string, execution_date timestamp_ntz, status string, error_message string"
     ).withColumn("date", F.to_date("execution_date"))
-    folder = export_checks_csv(df, scratch, dt.datetime(2024, 1, 5, 6, 7, 8))
+    folder = export_checks_csv(df, scratch, dt.datetime(2024, 1, 5, 6, 7, 8), single_file=True)
     assert folder.endswith("dq_checks_20240105_060708")
     back = {r["check_id"]: r for r in read_export(spark, folder).collect()}
     assert back["1"]["error_message"] == 'Found "3", records'
