@@ -159,7 +159,7 @@ def minute_timeline(chosen: DataFrame) -> DataFrame:
     """Rows per one-minute bucket and status, in time order; empty buckets are not emitted."""
     return (
         chosen.where(F.col("execution_date").isNotNull() & F.col("status").isNotNull())
-        .groupBy(F.date_trunc("minute", F.col("execution_date")).alias("minute"), "status")
+        .groupBy(F.date_trunc("minute", F.col("execution_date")).cast("timestamp_ntz").alias("minute"), "status")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy("minute", "status")
     )
