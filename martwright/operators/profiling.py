@@ -86,6 +86,17 @@ def raw_anomaly_profile(landing: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_by_column(landing: DataFrame) -> DataFrame:
+    """Per landing date and raw column, how many landing rows hold a value of that column the rules cannot parse."""
+    from martwright.functions.cleaning import bad_columns
+
+    cleaned = with_cleaned(landing, keep_raw=False).where(F.col("_bad"))
+    per_column = cleaned.select(
+        F.to_date("landed_at").alias("landed_date"), F.explode(bad_columns()).alias("column_name")
+    )
+    return per_column.groupBy("landed_date", "column_name").agg(F.count(F.lit(1)).cast("bigint").alias("bad_rows"))
+
+
 def duplicate_source_ids(landing: DataFrame) -> DataFrame:
     """Cleaned source ids on two or more landing rows: rows, distinct raw versions, first and last landing.
 

@@ -165,6 +165,15 @@ def minute_timeline(chosen: DataFrame) -> DataFrame:
     )
 
 
+def pass_rate_by_day(chosen: DataFrame) -> DataFrame:
+    """Per calendar date and check type: checks run, checks passed and the pass rate in percent."""
+    rows = chosen.where(F.col("execution_date").isNotNull() & F.col("check_type").isNotNull())
+    daily = rows.groupBy(F.to_date("execution_date").alias("date"), "check_type").agg(
+        F.count(F.lit(1)).alias("checks"), _count_if(F.col("status") == "passed").alias("passed")
+    )
+    return daily.withColumn("pass_rate_pct", (F.col("passed") / F.col("checks") * 100).cast("double"))
+
+
 def failed_checks(chosen: DataFrame) -> DataFrame:
     """Chosen rows whose status is exactly ``failed``."""
     return chosen.where(F.col("status") == "failed").select(

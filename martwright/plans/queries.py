@@ -490,6 +490,16 @@ def raw_anomaly_profile(spark, folder):
     return P.raw_anomaly_profile(landing(spark, folder, spread=True))
 
 
+def quarantine_by_column(spark, folder):
+    """Quarantined landing rows per landing date and unparsable column."""
+    return P.quarantine_by_column(landing(spark, folder, spread=True))
+
+
+def check_pass_rate_by_day(spark, folder):
+    """Daily pass rate of each check type over the whole log."""
+    return R.pass_rate_by_day(_chosen(spark, folder))
+
+
 def duplicate_source_ids(spark, folder):
     return P.duplicate_source_ids(landing(spark, folder))
 

@@ -326,23 +326,27 @@ class Warehouse:
         Each table's high-water mark starts at its largest id; tables not
         given are created empty.
         """
-        marks = {}
+        ids = []
         for kind, df in (dimensions or {}).items():
             key = DIMENSIONS[kind][0]
             df = df.select(F.col("id").cast("bigint"), F.col(key).cast("string"))
             df.write.mode("overwrite").parquet(self.path(f"dim_{kind}"))
-            marks[f"dim_{kind}"] = _max_id(self.dimension(kind), "id")
+            ids.append(self.dimension(kind).select(F.lit(f"dim_{kind}").alias("t"), F.col("id").alias("i")))
         if fact is not None:
             self.write_fact_months(fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
-            marks["sales_fact"] = _max_id(self.fact(), "id")
+            ids.append(self.fact().select(F.lit("sales_fact").alias("t"), F.col("id").alias("i")))
         if check_log is not None:
             check_log.select(*[F.col(f.name).cast(f.dataType) for f in CHECK_LOG_SCHEMA.fields]).write.mode(
                 "overwrite"
             ).parquet(self.path("check_log"))
-            marks["check_log"] = _max_id(self.check_log(), "check_id")
+            ids.append(self.check_log().select(F.lit("check_log").alias("t"), F.col("check_id").alias("i")))
+        marks = {}
+        if ids:
+            union = ids[0]
+            for part in ids[1:]:
+                union = union.unionByName(part)
+            # One small aggregate for every copied table's largest id.
+            marks = {r[0]: int(r[1] or 0) for r in union.groupBy("t").agg(F.max("i")).collect()}
         self.advance_high_waters(marks)
         self.create_tables()
 
-
-def _max_id(df: DataFrame, col: str) -> int:
-    return int(df.agg(F.max(col)).collect()[0][0] or 0)
