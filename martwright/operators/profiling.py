@@ -210,46 +210,59 @@ def approx_distinct_customers(mart: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def fact_key_integrity(mart: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Per dimension: keyed fact rows, orphan keys, keys whose member name differs, unkeyed rows that could match."""
-    parts = []
+    """Per dimension: keyed fact rows, orphan keys, keys whose member name differs, unkeyed rows that could match.
+
+    One scan of the fact feeds every lookup: each dimension is joined once by
+    id (for keyed rows) and once by name (for unkeyed rows), broadcast when
+    its member count is under the bound, and all twenty counts come from one
+    aggregate.  A dimension id held twice resolves to its smallest name; a
+    name held twice counts once.
+    """
+    sizes = _sizes(dims)
+    rows = mart.select(*[F.col(c) for _, label, id_col in DIMENSIONS.values() for c in (id_col, label)])
+    sums = []
     for kind, (key, label, id_col) in DIMENSIONS.items():
         dim = dims[kind]
-        n = dim.count()
-        by_id = dim.groupBy("id").agg(F.min(key).alias("_member"), F.lit(True).alias("_found"))
-        names = dim.where(F.col(key).isNotNull()).select(F.col(key).alias("_name")).distinct()
-        names = names.withColumn("_named", F.lit(True))
-        if n <= max_broadcast_rows:
+        by_id = dim.groupBy("id").agg(F.min(key).alias(f"_{kind}_member")).withColumnRenamed("id", f"_{kind}_id")
+        by_id = by_id.withColumn(f"_{kind}_found", F.lit(True))
+        names = dim.where(F.col(key).isNotNull()).select(F.col(key).alias(f"_{kind}_name")).distinct()
+        names = names.withColumn(f"_{kind}_named", F.lit(True))
+        if sizes[kind] <= max_broadcast_rows:
             by_id, names = F.broadcast(by_id), F.broadcast(names)
-        rows = mart.select(F.col(id_col).alias("_key"), F.col(label).alias("_label"))
-        keyed = rows.where(F.col("_key").isNotNull()).join(by_id, F.col("_key") == F.col("id"), "left")
-        keyed_stats = keyed.select(
-            F.lit(1).alias("k"),
-            F.when(F.col("_found").isNull(), 1).otherwise(0).alias("o"),
-            F.when(F.col("_found").isNotNull() & ~F.col("_label").eqNullSafe(F.col("_member")), 1)
-            .otherwise(0)
-            .alias("m"),
-            F.lit(0).alias("u"),
-        )
-        unkeyed = rows.where(F.col("_key").isNull() & F.col("_label").isNotNull()).join(
-            names, F.col("_label") == F.col("_name"), "left"
-        )
-        unkeyed_stats = unkeyed.select(
-            F.lit(0).alias("k"), F.lit(0).alias("o"), F.lit(0).alias("m"),
-            F.when(F.col("_named").isNotNull(), 1).otherwise(0).alias("u"),
-        )
-        parts.append(
-            keyed_stats.unionByName(unkeyed_stats).agg(
-                F.lit(kind).alias("dimension"),
-                F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("keyed_rows"),
-                F.coalesce(F.sum("o"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("mismatch_rows"),
-                F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("unkeyed_match_rows"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.join(by_id, F.col(id_col) == F.col(f"_{kind}_id"), "left")
+        rows = rows.join(names, F.col(id_col).isNull() & (F.col(label) == F.col(f"_{kind}_name")), "left")
+        keyed = F.col(id_col).isNotNull()
+        found = F.col(f"_{kind}_found").isNotNull()
+        sums += [
+            _count_if(keyed).alias(f"{kind}_k"),
+            _count_if(keyed & ~found).alias(f"{kind}_o"),
+            _count_if(keyed & found & ~F.col(label).eqNullSafe(F.col(f"_{kind}_member"))).alias(f"{kind}_m"),
+            _count_if(F.col(f"_{kind}_named").isNotNull()).alias(f"{kind}_u"),
+        ]
+    agg = rows.agg(*sums)
+    long = _stack(
+        agg,
+        [
+            (kind, {"keyed_rows": F.col(f"{kind}_k"), "orphan_rows": F.col(f"{kind}_o"),
+                    "mismatch_rows": F.col(f"{kind}_m"), "unkeyed_match_rows": F.col(f"{kind}_u")})
+            for kind in DIMENSIONS
+        ],
+        "dimension",
+    )
+    return long.select(
+        "dimension", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                       for c in ("keyed_rows", "orphan_rows", "mismatch_rows", "unkeyed_match_rows")]
+    )
+
+
+def _sizes(dims: dict[str, DataFrame]) -> dict[str, int]:
+    """Members per dimension, counted in one job."""
+    counts = None
+    for kind, dim in dims.items():
+        c = dim.select(F.lit(kind).alias("kind"))
+        counts = c if counts is None else counts.unionByName(c)
+    found = dict(counts.groupBy("kind").count().collect())
+    return {kind: int(found.get(kind, 0)) for kind in dims}
 
 
 def dimension_coverage(mart: DataFrame, start, end) -> DataFrame:
