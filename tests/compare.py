@@ -29,7 +29,7 @@ def norm(v):
             return None
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.15g}") if v == v.to_integral_value() or True else v
+        return float(f"{float(v):.15g}")
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
