@@ -29,8 +29,13 @@ STEPS = ("land", "structured", "mart", "checks")
 
 
 def land_raw_sales(wh: Warehouse, landing: DataFrame) -> DataFrame:
-    """Replace the all-text raw table with the landing rows' eleven text columns; return it read back."""
+    """Replace the all-text raw table with the landing rows' eleven text columns; return it read back.
+
+    The table is created, empty, if it does not exist yet; then its whole
+    contents are replaced, so landing twice gives the same table.
+    """
     wh.create_tables()
+    wh.create_raw_table()
     wh.replace_raw(landing)
     return wh.raw()
 

@@ -136,6 +136,10 @@ class Warehouse:
             self.path("raw_sales")
         )
 
+    def create_raw_table(self) -> None:
+        """Create the all-text raw table, empty, if it does not exist."""
+        self._create_if_absent("raw_sales", RAW_SCHEMA)
+
     def raw(self) -> DataFrame:
         return self._read("raw_sales", RAW_SCHEMA)
 
