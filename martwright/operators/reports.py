@@ -155,11 +155,18 @@ def pivot_by_date(chosen: DataFrame, statuses: list[str] | None = None) -> DataF
     return _pivot(chosen, F.to_date(F.col("execution_date")), "date", statuses)
 
 
+def _minute_of(ts: Column) -> Column:
+    """The start of ``ts``'s minute, built from its fields so no time zone is involved."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0).cast("decimal(8,6)")
+    )
+
+
 def minute_timeline(chosen: DataFrame) -> DataFrame:
     """Rows per one-minute bucket and status, in time order; empty buckets are not emitted."""
     return (
         chosen.where(F.col("execution_date").isNotNull() & F.col("status").isNotNull())
-        .groupBy(F.date_trunc("minute", F.col("execution_date")).cast("timestamp_ntz").alias("minute"), "status")
+        .groupBy(_minute_of(F.col("execution_date")).alias("minute"), "status")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy("minute", "status")
     )
