@@ -133,14 +133,19 @@ def replace_fact_window(wh: Warehouse, new_rows: DataFrame, start, end, new_mont
     """Replace the fact's rows dated in ``[start, end]`` and its undated rows by ``new_rows``.
 
     The fact is stored in monthly partitions, so every month the window
-    touches is rewritten whole: its rows dated outside the window (only the
-    two edge months can have any) are checkpointed and written back together
-    with the new rows.  Stored months that end up with no rows are emptied,
+    touches is rewritten whole: the rows dated outside the window, which only
+    the two partly covered edge months can hold (and only they are read),
+    are checkpointed and written back together with the new rows.  Stored months that end up with no rows are emptied,
     so no stale date survives.  ``new_months`` are the months (None for
     undated) that ``new_rows`` holds.
     """
     stored = wh.fact_months(start, end)
-    kept = wh.fact(start, end).where(~window_or_undated(F.col("sale_date"), start, end))
+    start, end = as_date(start), as_date(end)
+    # Only a month the window covers partly can hold rows to keep.
+    edges = {start.replace(day=1)} if start.day != 1 else set()
+    if (end + dt.timedelta(days=1)).day != 1:
+        edges.add(end.replace(day=1))
+    kept = wh.fact_in_months(sorted(edges)).where(~window_or_undated(F.col("sale_date"), start, end))
     # The write below overwrites the partitions these rows are read from.
     kept = kept.checkpoint(eager=True)
     kept_months = {r[0] for r in kept.select(F.trunc("sale_date", "month")).distinct().collect()}

@@ -228,6 +228,17 @@ class Warehouse:
             df = df.where(keep | month.isNull() if undated else keep)
         return df.select(*FACT_COLUMNS)
 
+    def fact_in_months(self, months: list) -> DataFrame:
+        """The fact rows stored in the given month partitions (month starts) only."""
+        if not months:
+            return self.spark.createDataFrame([], FACT_SCHEMA)
+        df = (
+            self.spark.read.schema(_FACT_READ_SCHEMA)
+            .option("basePath", self.path("sales_fact"))
+            .parquet(self.path("sales_fact"))
+        )
+        return df.where(F.col(FACT_PARTITION).isin(*[_month_of(m) for m in months])).select(*FACT_COLUMNS)
+
     def write_fact_months(self, rows: DataFrame) -> None:
         """Replace exactly the month partitions that ``rows`` has rows for, rows ordered by date.
 
