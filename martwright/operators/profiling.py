@@ -37,10 +37,11 @@ def _stack(df: DataFrame, items: list[tuple[str, dict[str, Column]]], name_col:
 def raw_anomaly_profile(landing: DataFrame) -> DataFrame:
     """Per raw column: rows, NULLs, blanks, padded values, bad values, distinct raw and clean values.
 
-    The landing is turned into (column, raw value) pairs and grouped once by
-    pair, combining map-side; since a cleaned value depends only on its raw
-    value, every count, including both distinct counts, follows from those
-    groups.
+    The landing is turned into (column, raw value) pairs and grouped by pair,
+    combining map-side; since a cleaned value depends only on its raw value,
+    a second grouping by (column, cleaned value) and a last one by column
+    give every count, both distinct counts included, in one chain over one
+    scan.
     """
     cleaned = with_cleaned(landing.select(*RULES), keep_raw=True)
     long = _stack(
@@ -65,24 +66,20 @@ def raw_anomaly_profile(landing: DataFrame) -> DataFrame:
     trimmed = space_trim(raw)
     blank = raw.isNotNull() & (trimmed == "")
     padded = raw.isNotNull() & ~blank & ((F.substring(raw, 1, 1) == " ") | raw.endswith(" "))
-    counts = pairs.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.sum(F.when(raw.isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).cast("bigint").alias("blanks"),
-        F.sum(F.when(padded, F.col("n")).otherwise(0)).cast("bigint").alias("padded"),
-        F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).cast("bigint").alias("bad"),
+    # Second level: one group per (column, cleaned value of a good row); every
+    # other raw value of the column falls into its NULL group.
+    good_clean = F.when(~F.col("bad") & F.col("clean").isNotNull(), F.col("clean"))
+    per_clean = pairs.groupBy("column_name", good_clean.alias("clean")).agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(raw.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks"),
+        F.sum(F.when(padded, F.col("n")).otherwise(0)).alias("padded"),
+        F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("bad"),
         _count_if(raw.isNotNull()).alias("distinct_raw"),
     )
-    clean_values = (
-        pairs.where(~F.col("bad") & F.col("clean").isNotNull())
-        .select("column_name", "clean")
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_clean"))
-    )
-    return counts.join(clean_values, "column_name", "left").select(
-        "column_name", "rows", "nulls", "blanks", "padded", "bad", "distinct_raw",
-        F.coalesce(F.col("distinct_clean"), F.lit(0)).cast("bigint").alias("distinct_clean"),
+    return per_clean.groupBy("column_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "padded", "bad", "distinct_raw")],
+        F.count("clean").cast("bigint").alias("distinct_clean"),
     )
 
 
@@ -152,7 +149,12 @@ def daily_volume_anomalies(landing: DataFrame, lookback_days: int = 28, sigmas:
     population spread are plain grouped sums (no single-partition window).
     The anomaly test is done exactly in integers.
     """
-    daily = landing.groupBy(F.to_date("landed_at").alias("d")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    # One row per landing date: checkpointed once, so the landing is scanned once.
+    daily = (
+        landing.groupBy(F.to_date("landed_at").alias("d"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        .checkpoint(eager=True)
+    )
     span = daily.agg(F.min("d").alias("first"), F.max("d").alias("last"))
     # One row per calendar date of the landing span: bounded by days, not rows.
     dates = span.select(F.explode(F.sequence(F.col("first"), F.col("last"))).alias("d"))
