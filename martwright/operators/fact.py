@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.windows import window_dated, window_or_undated
-from martwright.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from martwright.operators.joins import DEFAULT_BROADCAST_BYTES, lookup_join, measure
 from martwright.schemas import FACT_COLUMNS
 
 # Dimension kind -> (structured label column, dimension key column, fact key column, fact label column).
@@ -34,8 +34,8 @@ def build_fact(
     start,
     end,
     keep_cols: list[str] | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    dim_rows: dict[str, int] | None = None,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    dim_bytes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Fact rows for the structured rows dated in ``[start, end]`` or undated (all rows when both are None).
 
@@ -46,9 +46,11 @@ def build_fact(
     rows = structured
     if start is not None or end is not None:
         rows = rows.where(window_or_undated(F.col("sale_date"), start, end))
+    if dim_bytes is None:
+        dim_bytes = measure({kind: (dims[kind], key) for kind, (_, key, _, _) in FACT_LOOKUPS.items()})
     for kind, (label, key, id_col, _) in FACT_LOOKUPS.items():
-        n = (dim_rows or {}).get(kind)
-        rows = lookup_join(rows, dims[kind], label, key, id_col, max_broadcast_rows, n)
+        size = dim_bytes.get(kind)
+        rows = lookup_join(rows, dims[kind], label, key, id_col, max_broadcast_bytes, size)
     labels = {fact_label: F.col(label) for label, _, _, fact_label in FACT_LOOKUPS.values()}
     built = [labels[c].alias(c) if c in labels else F.col(c) for c in BUILT_COLUMNS]
     return rows.select(*built, *(keep_cols or []))

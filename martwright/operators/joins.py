@@ -2,9 +2,10 @@
 
 A dimension is unique on its natural key, so a left join to it keeps every
 row of the big side exactly once.  Small dimensions are broadcast, which keeps
-the join inside the scan's stage; the broadcast happens only after counting
-the dimension (a cheap count of a small Parquet table) against a row bound.
-A dimension over the bound is joined by shuffling on the key, and then:
+the join inside the scan's stage; the broadcast happens only after measuring
+the dimension (its members and the bytes of their keys, one small aggregate)
+against a byte bound.  A dimension over the bound is joined by shuffling on
+the key, and then:
 
 * rows whose label is NULL never match, so they bypass the join entirely
   instead of all landing in the one task that owns the NULL key;
@@ -19,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension with at most this many members is broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A dimension whose estimated size is at most this many bytes is broadcast.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Per-member bytes on top of the key text: the id, the row and hash-table overhead.
+MEMBER_OVERHEAD_BYTES = 48
 # A label holding at least this share of the sampled rows is treated as hot;
 # at most 1 / HOT_SHARE labels can qualify.
 HOT_SHARE = 0.01
@@ -34,17 +37,17 @@ def lookup_join(
     label_col: str,
     dim_key: str,
     id_col: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    dim_rows: int | None = None,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    dim_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to ``dim`` on ``rows[label_col] == dim[dim_key]``, adding ``id_col``.
 
     Matching is exact (case-sensitive).  ``dim`` must be unique on ``dim_key``.
-    ``dim_rows`` may pass a known member count to skip the count.
+    ``dim_bytes`` may pass a known size (see :func:`measure`) to skip measuring.
     """
     lookup = dim.select(F.col(dim_key).alias("_lookup_key"), F.col("id").cast("bigint").alias(id_col))
-    n = dim_rows if dim_rows is not None else dim.count()
-    if n <= max_broadcast_rows:
+    size = dim_bytes if dim_bytes is not None else measure({"dim": (dim, dim_key)})["dim"]
+    if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), F.col(label_col) == F.col("_lookup_key"), "left").drop("_lookup_key")
     return _shuffled_lookup(rows, lookup, label_col, id_col)
 
@@ -79,3 +82,18 @@ def _shuffled_lookup(rows: DataFrame, lookup: DataFrame, label_col: str, id_col:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def measure(dims: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Estimated in-memory bytes of each (dimension, key column), all measured in one job.
+
+    The estimate is the members' key bytes plus a fixed overhead per member,
+    so it bounds what a broadcast of the lookup would ship.
+    """
+    parts = None
+    for name, (dim, key) in dims.items():
+        part = dim.select(F.lit(name).alias("_dim"), F.coalesce(F.octet_length(F.col(key)), F.lit(0)).alias("_b"))
+        parts = part if parts is None else parts.unionByName(part)
+    rows = parts.groupBy("_dim").agg(F.count(F.lit(1)).alias("n"), F.sum("_b").alias("b")).collect()
+    found = {r["_dim"]: int(r["n"]) * MEMBER_OVERHEAD_BYTES + int(r["b"] or 0) for r in rows}
+    return {name: found.get(name, 0) for name in dims}

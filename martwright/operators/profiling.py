@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.cleaning import RULES, UNKNOWN_PRODUCT, blank_date, with_cleaned
 from martwright.functions.text import space_trim
 from martwright.functions.windows import window_dated, window_or_undated
+from martwright.operators.joins import DEFAULT_BROADCAST_BYTES, measure
 from martwright.operators.quality import CHECK_TYPES
 from martwright.sources.warehouse import DIMENSIONS
 
@@ -211,16 +212,16 @@ def approx_distinct_customers(mart: DataFrame, rsd: float = 0.01) -> DataFrame:
 # -- mart and dimension integrity ---------------------------------------------------
 
 
-def fact_key_integrity(mart: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def fact_key_integrity(mart: DataFrame, dims: dict[str, DataFrame], max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Per dimension: keyed fact rows, orphan keys, keys whose member name differs, unkeyed rows that could match.
 
     One scan of the fact feeds every lookup: each dimension is joined once by
     id (for keyed rows) and once by name (for unkeyed rows), broadcast when
-    its member count is under the bound, and all twenty counts come from one
+    its measured size is under the bound, and all twenty counts come from one
     aggregate.  A dimension id held twice resolves to its smallest name; a
     name held twice counts once.
     """
-    sizes = _sizes(dims)
+    sizes = measure({kind: (dims[kind], key) for kind, (key, _, _) in DIMENSIONS.items()})
     rows = mart.select(*[F.col(c) for _, label, id_col in DIMENSIONS.values() for c in (id_col, label)])
     sums = []
     for kind, (key, label, id_col) in DIMENSIONS.items():
@@ -229,7 +230,7 @@ def fact_key_integrity(mart: DataFrame, dims: dict[str, DataFrame], max_broadcas
         by_id = by_id.withColumn(f"_{kind}_found", F.lit(True))
         names = dim.where(F.col(key).isNotNull()).select(F.col(key).alias(f"_{kind}_name")).distinct()
         names = names.withColumn(f"_{kind}_named", F.lit(True))
-        if sizes[kind] <= max_broadcast_rows:
+        if sizes[kind] <= max_broadcast_bytes:
             by_id, names = F.broadcast(by_id), F.broadcast(names)
         rows = rows.join(by_id, F.col(id_col) == F.col(f"_{kind}_id"), "left")
         rows = rows.join(names, F.col(id_col).isNull() & (F.col(label) == F.col(f"_{kind}_name")), "left")
@@ -257,16 +258,6 @@ def fact_key_integrity(mart: DataFrame, dims: dict[str, DataFrame], max_broadcas
     )
 
 
-def _sizes(dims: dict[str, DataFrame]) -> dict[str, int]:
-    """Members per dimension, counted in one job."""
-    counts = None
-    for kind, dim in dims.items():
-        c = dim.select(F.lit(kind).alias("kind"))
-        counts = c if counts is None else counts.unionByName(c)
-    found = dict(counts.groupBy("kind").count().collect())
-    return {kind: int(found.get(kind, 0)) for kind in dims}
-
-
 def dimension_coverage(mart: DataFrame, start, end) -> DataFrame:
     """Per dimension: rows in the window, rows lacking that key and their share in percent."""
     m = mart.where(window_dated(F.col("sale_date"), start, end))

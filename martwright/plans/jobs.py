@@ -154,7 +154,7 @@ def replace_fact_window(wh: Warehouse, new_rows: DataFrame, start, end, new_mont
     wh.empty_fact_months([m for m in stored if m not in filled])
 
 
-def load_fact(wh: Warehouse, as_of=None, max_broadcast_rows: int | None = None, window=None) -> DataFrame:
+def load_fact(wh: Warehouse, as_of=None, max_broadcast_bytes: int | None = None, window=None) -> DataFrame:
     """Replace the fact's window and undated rows with rows built against the stored dimensions.
 
     Fact ids are numbered on the structured scan before any join, so that no
@@ -164,9 +164,9 @@ def load_fact(wh: Warehouse, as_of=None, max_broadcast_rows: int | None = None,
     rows = wh.structured().where(window_or_undated(F.col("sale_date"), start, end))
     numbered = number_rows(rows, wh.high_water("sales_fact"), id_col="_fact_id", stable=True)
     dims = {kind: wh.dimension(kind) for kind in DIMENSIONS}
-    kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
+    kwargs = {} if max_broadcast_bytes is None else {"max_broadcast_bytes": max_broadcast_bytes}
     built = build_fact(
-        numbered.rows, dims, start, end, keep_cols=["_fact_id"], dim_rows=wh.dimension_sizes(), **kwargs
+        numbered.rows, dims, start, end, keep_cols=["_fact_id"], dim_bytes=wh.dimension_sizes(), **kwargs
     )
     new_rows = built.withColumnRenamed("_fact_id", "id").select(*FACT_COLUMNS)
     # At most one row per month of the window, plus one for undated rows.
@@ -177,7 +177,7 @@ def load_fact(wh: Warehouse, as_of=None, max_broadcast_rows: int | None = None,
     return wh.fact()
 
 
-def load_mart(wh: Warehouse, as_of=None, max_broadcast_rows: int | None = None, window=None) -> DataFrame:
+def load_mart(wh: Warehouse, as_of=None, max_broadcast_bytes: int | None = None, window=None) -> DataFrame:
     """Add new dimension members, then replace the fact's window and undated rows.
 
     Dimensions are written before the fact.  Returns the whole fact read back.
@@ -185,7 +185,7 @@ def load_mart(wh: Warehouse, as_of=None, max_broadcast_rows: int | None = None,
     wh.create_tables()
     start, end = _window(as_of, window)
     add_dimension_members(wh, wh.structured(), start, end)
-    return load_fact(wh, as_of, max_broadcast_rows, window=(start, end))
+    return load_fact(wh, as_of, max_broadcast_bytes, window=(start, end))
 
 
 def run_quality_checks(

@@ -195,13 +195,10 @@ class Warehouse:
         return self._read(f"dim_{kind}", dimension_schema(key))
 
     def dimension_sizes(self) -> dict[str, int]:
-        """Members per dimension, counted in one job (Parquet answers row counts from file footers)."""
-        counts = None
-        for kind in DIMENSIONS:
-            c = self.dimension(kind).select(F.lit(kind).alias("kind"))
-            counts = c if counts is None else counts.unionByName(c)
-        sizes = dict(counts.groupBy("kind").count().collect())
-        return {kind: int(sizes.get(kind, 0)) for kind in DIMENSIONS}
+        """Estimated bytes of each dimension's lookup, all measured in one job."""
+        from martwright.operators.joins import measure
+
+        return measure({kind: (self.dimension(kind), key) for kind, (key, _, _) in DIMENSIONS.items()})
 
     def append_dimension(self, kind: str, members: DataFrame) -> None:
         key = DIMENSIONS[kind][0]

@@ -40,7 +40,7 @@ def test_lookup_join_shuffled_path_with_hot_and_null_labels(spark):
     big = spark.createDataFrame(rows, "label string").repartition(8)
     dim = spark.createDataFrame([(i + 1, f"k{i}") for i in range(50)] + [(99, "hot")], "id long, name string")
     broadcast = lookup_join(big, dim, "label", "name", "label_id")
-    shuffled = lookup_join(big, dim, "label", "name", "label_id", max_broadcast_rows=0)
+    shuffled = lookup_join(big, dim, "label", "name", "label_id", max_broadcast_bytes=0)
     a = sorted((r["label"] or "", r["label_id"] or 0) for r in broadcast.collect())
     b = sorted((r["label"] or "", r["label_id"] or 0) for r in shuffled.collect())
     assert a == b
