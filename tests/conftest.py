@@ -13,8 +13,8 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="martwright-tests-")
     session = build_session(
-        "local[4]",
-        shuffle_partitions=4,
+        "local[*]",
+        shuffle_partitions=8,
         conf={
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
