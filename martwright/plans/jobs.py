@@ -32,9 +32,9 @@ def land_raw_sales(wh: Warehouse, landing: DataFrame) -> DataFrame:
     """Replace the all-text raw table with the landing rows' eleven text columns; return it read back.
 
     The table is created, empty, if it does not exist yet; then its whole
-    contents are replaced, so landing twice gives the same table.
+    contents are replaced, so landing twice gives the same table.  It reads
+    no other warehouse table, so it creates none.
     """
-    wh.create_tables()
     wh.create_raw_table()
     wh.replace_raw(landing)
     return wh.raw()
@@ -71,9 +71,9 @@ def load_structured(wh: Warehouse, raw: DataFrame, as_of=None, window=None) -> D
 
     One map-only pass over the raw rows writes both tables.  ``window``
     (start, end) replaces the rolling window of ``as_of``.  Returns the
-    structured table read back.
+    structured table read back.  Only the landing is read, so no other
+    warehouse table is created here; the later steps create what they read.
     """
-    wh.create_tables()
     start, end = _window(as_of, window)
     wh.replace_load_results(load_results(with_cleaned(spread_for_cpu(_with_landing_meta(raw)), keep_raw=True), start, end))
     return wh.structured()

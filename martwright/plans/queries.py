@@ -216,7 +216,6 @@ def dim_insert_new(spark, folder):
 def surrogate_keys(spark, folder):
     """Structured rows of the nightly load with new fact ids above the fact's high-water mark."""
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
-    wh.create_tables()
     wh.advance_high_water("sales_fact", int(mart_history(spark, folder).agg(F.max("id")).collect()[0][0] or 0))
     jobs.load_structured(wh, landing(spark, folder), LOAD_AS_OF)
     numbered = number_rows(wh.structured(), wh.high_water("sales_fact"), id_col="fact_id", stable=True)
@@ -242,7 +241,6 @@ def load_structured(spark, folder):
 def quarantine_malformed_rows(spark, folder):
     """Every landing row with a value the cleaning rules cannot parse, with its bad columns."""
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
-    wh.create_tables()
     wh.replace_quarantine(jobs.quarantined(C.with_cleaned(landing(spark, folder, spread=True), keep_raw=True)))
     return wh.quarantine()
 
