@@ -39,31 +39,22 @@ def raw_anomaly_profile(landing: DataFrame) -> DataFrame:
     """Per raw column: rows, NULLs, blanks, padded values, bad values, distinct raw and clean values.
 
     The landing is turned into (column, raw value) pairs and grouped by pair,
-    combining map-side; since a cleaned value depends only on its raw value,
-    a second grouping by (column, cleaned value) and a last one by column
-    give every count, both distinct counts included, in one chain over one
-    scan.
+    combining map-side.  A cleaned value depends only on its column and raw
+    value, so each rule then runs once per distinct raw value instead of once
+    per row; a second grouping by (column, cleaned value) and a last one by
+    column give every count, both distinct counts included, in one chain over
+    one scan.
     """
-    cleaned = with_cleaned(landing.select(*RULES), keep_raw=True)
-    long = _stack(
-        cleaned,
-        [
-            (
-                c,
-                {
-                    "raw": F.col("_raw_" + c),
-                    "clean": F.col(c).cast("string"),
-                    "bad": F.col("_bad_" + c),
-                },
-            )
-            for c in RULES
-        ],
-        "column_name",
-    )
-    pairs = long.groupBy("column_name", "raw").agg(
-        F.count(F.lit(1)).alias("n"), F.first("clean").alias("clean"), F.first("bad").alias("bad")
-    )
+    long = _stack(landing, [(c, {"raw": F.col(c).cast("string")}) for c in RULES], "column_name")
+    pairs = long.groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("n"))
     raw = F.col("raw")
+    name = F.col("column_name")
+    clean, bad = None, None
+    for c, rule in RULES.items():
+        cleaned = rule(raw)
+        clean = (F if clean is None else clean).when(name == c, cleaned.clean.cast("string"))
+        bad = (F if bad is None else bad).when(name == c, cleaned.bad)
+    pairs = pairs.select("column_name", "raw", "n", clean.alias("clean"), bad.alias("bad"))
     trimmed = space_trim(raw)
     blank = raw.isNotNull() & (trimmed == "")
     padded = raw.isNotNull() & ~blank & ((F.substring(raw, 1, 1) == " ") | raw.endswith(" "))
