@@ -40,8 +40,8 @@ def build_fact(
     """Fact rows for the structured rows dated in ``[start, end]`` or undated (all rows when both are None).
 
     Returns the 15 non-id fact columns (plus ``keep_cols`` when given).  The
-    row count of the filtered input is preserved: every dimension is unique on
-    its key and every join is a left join.
+    row count of the filtered input is preserved: every label resolves to at
+    most one id and every join is a left join.
     """
     rows = structured
     if start is not None or end is not None:

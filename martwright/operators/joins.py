@@ -1,7 +1,7 @@
 """Lookup joins against dimension tables, with the join strategy chosen by size.
 
-A dimension is unique on its natural key, so a left join to it keeps every
-row of the big side exactly once.  Small dimensions are broadcast, which keeps
+Each natural key resolves to one id (the smallest, should a key be held
+twice), so a left join to it keeps every row of the big side exactly once.  Small dimensions are broadcast, which keeps
 the join inside the scan's stage; the broadcast happens only after measuring
 the dimension (its members and the bytes of their keys, one small aggregate)
 against a byte bound.  A dimension over the bound is joined by shuffling on
@@ -42,10 +42,17 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join ``rows`` to ``dim`` on ``rows[label_col] == dim[dim_key]``, adding ``id_col``.
 
-    Matching is exact (case-sensitive).  ``dim`` must be unique on ``dim_key``.
-    ``dim_bytes`` may pass a known size (see :func:`measure`) to skip measuring.
+    Matching is exact (case-sensitive).  A key held by several members
+    resolves to the smallest id, so every row of ``rows`` stays one row; the
+    grouping partitions the dimension on the key, which a shuffled join then
+    reuses.  ``dim_bytes`` may pass a known size (see :func:`measure`) to
+    skip measuring.
     """
-    lookup = dim.select(F.col(dim_key).alias("_lookup_key"), F.col("id").cast("bigint").alias(id_col))
+    lookup = (
+        dim.where(F.col(dim_key).isNotNull())
+        .groupBy(F.col(dim_key).alias("_lookup_key"))
+        .agg(F.min(F.col("id").cast("bigint")).alias(id_col))
+    )
     size = dim_bytes if dim_bytes is not None else measure({"dim": (dim, dim_key)})["dim"]
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), F.col(label_col) == F.col("_lookup_key"), "left").drop("_lookup_key")

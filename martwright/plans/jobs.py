@@ -66,16 +66,24 @@ def _window(as_of, window) -> tuple:
     return tuple(window) if window is not None else rolling_window(as_of)
 
 
-def load_structured(wh: Warehouse, raw: DataFrame, as_of=None, window=None) -> DataFrame:
+def cleaned_landing(raw: DataFrame) -> DataFrame:
+    """Every raw row cleaned, with its raw text and landing metadata kept: what :func:`load_results` reads."""
+    return with_cleaned(spread_for_cpu(_with_landing_meta(raw)), keep_raw=True)
+
+
+def load_structured(wh: Warehouse, raw: DataFrame, as_of=None, window=None, cleaned: DataFrame | None = None) -> DataFrame:
     """Clean every raw row; replace the structured table with the good rows of the window, quarantine the rest.
 
     One map-only pass over the raw rows writes both tables.  ``window``
-    (start, end) replaces the rolling window of ``as_of``.  Returns the
-    structured table read back.  Only the landing is read, so no other
-    warehouse table is created here; the later steps create what they read.
+    (start, end) replaces the rolling window of ``as_of``.  ``cleaned`` may
+    pass the rows of :func:`cleaned_landing` computed once for several loads
+    of the same landing.  Returns the structured table read back.  Only the
+    landing is read, so no other warehouse table is created here; the later
+    steps create what they read.
     """
     start, end = _window(as_of, window)
-    wh.replace_load_results(load_results(with_cleaned(spread_for_cpu(_with_landing_meta(raw)), keep_raw=True), start, end))
+    rows = cleaned if cleaned is not None else cleaned_landing(raw)
+    wh.replace_load_results(load_results(rows, start, end))
     return wh.structured()
 
 
@@ -254,9 +262,21 @@ def nightly_load(
 
 
 def backfill_mart(wh: Warehouse, landing: DataFrame, as_of_dates: list) -> DataFrame:
-    """Run the structured and mart loads for each date in order, each on the state the last one left."""
+    """Run the structured and mart loads for each date in order, each on the state the last one left.
+
+    Cleaning does not depend on the window, so the landing is cleaned once.
+    Only rows some run keeps (bad, undated, or dated inside one of the
+    windows) are checkpointed, and each run filters that to its own window.
+    """
+    windows = [rolling_window(d) for d in as_of_dates]
+    if not windows:
+        return wh.fact()
+    first = min(as_date(w[0]) for w in windows)
+    last = max(as_date(w[1]) for w in windows)
+    cleaned = cleaned_landing(landing)
+    cleaned = cleaned.where(F.col("_bad") | window_or_undated(F.col("sale_date"), first, last)).checkpoint(eager=True)
     for as_of in as_of_dates:
-        load_structured(wh, landing, as_of)
+        load_structured(wh, landing, as_of, cleaned=cleaned)
         load_mart(wh, as_of)
     return wh.fact()
 
@@ -276,6 +296,7 @@ __all__ = [
     "STEPS",
     "add_dimension_members",
     "backfill_mart",
+    "cleaned_landing",
     "land_raw_sales",
     "load_fact",
     "load_mart",

@@ -81,8 +81,9 @@ SELECT s.sale_date, p.id AS product_id, s.product_name, c.id AS category_id, s.c
        cu.id AS customer_email_id, s.customer_email, r.id AS region_id, s.region AS region_name,
        st.id AS status_id, s.status AS status_name, s.quantity, s.price, s.discount_percent, s.rating
 FROM structured s
-LEFT JOIN dm_product p ON p.name = s.product_name
-LEFT JOIN dm_category c ON c.name = s.category
-LEFT JOIN dm_customer cu ON cu.email = s.customer_email
-LEFT JOIN dm_region r ON r.name = s.region
-LEFT JOIN dm_status st ON st.name = s.status
+-- A label held by two members resolves to the smaller id, so every sale stays one row.
+LEFT JOIN (SELECT name, min(id) AS id FROM dm_product GROUP BY name) p ON p.name = s.product_name
+LEFT JOIN (SELECT name, min(id) AS id FROM dm_category GROUP BY name) c ON c.name = s.category
+LEFT JOIN (SELECT email, min(id) AS id FROM dm_customer GROUP BY email) cu ON cu.email = s.customer_email
+LEFT JOIN (SELECT name, min(id) AS id FROM dm_region GROUP BY name) r ON r.name = s.region
+LEFT JOIN (SELECT name, min(id) AS id FROM dm_status GROUP BY name) st ON st.name = s.status

@@ -47,3 +47,13 @@ def test_lookup_join_shuffled_path_with_hot_and_null_labels(spark):
     assert len(b) == len(rows)
     assert sum(1 for lab, i in b if lab == "hot" and i == 99) == 400
     assert sum(1 for lab, i in b if lab == "nobody" and i == 0) == 10
+
+
+def test_lookup_join_resolves_a_repeated_key_to_its_smallest_id(spark):
+    rows = spark.createDataFrame(
+        [(1, "a"), (2, "b"), (3, None), (4, "z"), (5, "a")], "n int, label string"
+    )
+    dim = spark.createDataFrame([(7, "a"), (3, "a"), (9, "b"), (4, None)], "id bigint, name string")
+    for bound in (0, 1 << 20):  # the shuffled and the broadcast path
+        got = sorted(tuple(r) for r in lookup_join(rows, dim, "label", "name", "k", max_broadcast_bytes=bound).collect())
+        assert got == [(1, "a", 3), (2, "b", 9), (3, None, None), (4, "z", None), (5, "a", 3)], bound

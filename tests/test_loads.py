@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from martwright.functions.windows import rolling_window
@@ -37,3 +39,57 @@ def test_load_mart_on_given_tables(spark, data_dir):
         assert len(members) == wh.dimension(kind).count()
         for r in new:
             assert r[id_col] == members.get(r[label]), (kind, r[label], r[id_col])
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_backfill_equals_one_load_over_the_covered_span(spark, data_dir, tables):
+    """Six overlapping month-end loads leave what the cleaning rules give for the whole span they cover."""
+    folder = os.path.join(data_dir, tables)
+    as_of = queries.BACKFILL_AS_OF
+    first = min(rolling_window(d)[0] for d in as_of)
+    last = max(rolling_window(d)[1] for d in as_of)
+    wh = queries.seeded_warehouse(spark, folder, log=False)
+    given = {kind: {r["id"] for r in wh.dimension(kind).collect()} for kind in DIMENSIONS}
+    fact = jobs.backfill_mart(wh, queries.landing(spark, folder), as_of).collect()
+    history = queries.mart_history(spark, folder).collect()
+
+    def inside(d):
+        return d is None or first <= d <= last
+    assert Counter(tuple(r) for r in fact if not inside(r["sale_date"])) == Counter(
+        tuple(r) for r in history if not inside(r["sale_date"])
+    )
+
+    # Brute force: the good cleaned landing rows dated in the span or undated, once each.
+    from martwright.functions.cleaning import with_cleaned
+    from martwright.functions.windows import window_or_undated
+
+    cleaned = with_cleaned(queries.landing(spark, folder).select(*jobs.RULES)).where(
+        ~F.col("_bad") & window_or_undated(F.col("sale_date"), first, last)
+    )
+    labels = ["sale_date", "product_name", "category", "customer_email", "region", "status",
+              "quantity", "price", "discount_percent", "rating"]
+    fact_labels = ["sale_date", "product_name", "category_name", "customer_email", "region_name", "status_name",
+                   "quantity", "price", "discount_percent", "rating"]
+    new = [r for r in fact if inside(r["sale_date"])]
+    assert Counter(tuple(r[c] for c in fact_labels) for r in new) == Counter(
+        tuple(r) for r in cleaned.select(*labels).collect()
+    )
+    old_max = max(r["id"] for r in history)
+    assert all(r["id"] > old_max for r in new)
+    assert len({r["id"] for r in fact}) == len(fact)
+
+    for kind, (key, label, id_col) in DIMENSIONS.items():
+        dim = wh.dimension(kind).collect()
+        assert given[kind] <= {r["id"] for r in dim}
+        added = [r for r in dim if r["id"] not in given[kind]]
+        # Added members are labels no member held before, each added once.
+        assert len({r[key] for r in added}) == len(added)
+        assert not {r[key] for r in added} & {r[key] for r in dim if r["id"] in given[kind]}
+        # A label the given dimension holds twice resolves to its smallest id;
+        # a NULL label matches no member.
+        members = {}
+        for r in sorted(dim, key=lambda r: r["id"], reverse=True):
+            if r[key] is not None:
+                members[r[key]] = r["id"]
+        for r in new:
+            assert r[id_col] == members.get(r[label]), (kind, r[label], r[id_col])
