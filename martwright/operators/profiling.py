@@ -113,22 +113,31 @@ def duplicate_source_ids(landing: DataFrame) -> DataFrame:
 def late_rows_by_landing_date(
     landing: DataFrame, late_days: int = 2, reload_days: int = 183
 ) -> DataFrame:
-    """Per landing date, rows with a real sale date, how many landed late and how many a daily reload misses."""
+    """Per landing date, rows with a real sale date, how many landed late and how many a daily reload misses.
+
+    Rows are first counted per (raw sale date text, landing date), combined
+    map-side; a sale date depends only on its text, so each distinct text is
+    parsed once per landing date instead of once per row.
+    """
     from martwright.functions.cleaning import clean_sale_date
 
-    d = clean_sale_date(F.col("sale_date"))
-    rows = landing.select(d.clean.alias("_sale"), d.bad.alias("_bad"), F.to_date("landed_at").alias("landed_date"))
+    pairs = landing.groupBy(
+        F.col("sale_date").alias("_raw"), F.to_date("landed_at").alias("landed_date")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    d = clean_sale_date(F.col("_raw"))
+    rows = pairs.select(d.clean.alias("_sale"), d.bad.alias("_bad"), "landed_date", "_n")
     rows = rows.where(F.col("_sale").isNotNull() & ~F.col("_bad") & (F.col("_sale") != blank_date()))
     return late_counts(rows, late_days, reload_days)
 
 
 def late_counts(rows: DataFrame, late_days: int = 2, reload_days: int = 183) -> DataFrame:
-    """Aggregate (landed_date, _sale) rows into per-landing-date late-row counts."""
+    """Aggregate (landed_date, _sale, _n) rows, ``_n`` landing rows each, into per-landing-date late-row counts."""
     lag = F.datediff(F.col("landed_date"), F.col("_sale"))
+    n = F.col("_n")
     return rows.groupBy("landed_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        _count_if(lag > late_days).alias("late"),
-        _count_if(lag > reload_days).alias("missed"),
+        F.sum(n).cast("bigint").alias("rows"),
+        F.sum(F.when(lag > late_days, n).otherwise(0)).cast("bigint").alias("late"),
+        F.sum(F.when(lag > reload_days, n).otherwise(0)).cast("bigint").alias("missed"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
 

@@ -503,7 +503,8 @@ def duplicate_source_ids(spark, folder):
 
 
 def late_arriving_rows(spark, folder):
-    return P.late_rows_by_landing_date(landing(spark, folder, spread=True))
+    """Per landing date: rows with a real sale date, rows that landed late and rows a daily reload misses."""
+    return P.late_rows_by_landing_date(landing(spark, folder))
 
 
 def daily_volume_anomalies(spark, folder):
