@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.words import windows, word_hashes
+from martwright.llm.words import windows
 
 WINDOW, SHARE = 5, 0.8
 BLOCK_ITEMS = 20_000
@@ -29,27 +30,33 @@ UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces lb lbs pound pounds ton tons ml l liter liters litre litres "
     "gallon gallons second seconds minute minutes hour hours day days week weeks month months year years mph kph percent degrees dollar dollars euro euros cent cents".split()
 )
-NUMBER, NAME, UNIT = (word_hashes(f"\x01{kind}")[0] for kind in ("number", "name", "unit"))
 _MATCH = "array<struct<item_id:bigint,share:double,reworded:boolean>>"
 _BARE = re.compile(r"[^\W_]+(?:['’-][^\W_]+)*")
 
 
+def _code(word: str) -> int:
+    return int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
+
+
+NUMBER, NAME, UNIT = _code("\x01number"), _code("\x01name"), _code("\x01unit")
+
+
 class _Templates(dict):
     """word -> (template inside a sentence, template at its start, bare word, whether a sentence ends here)."""
 
     def __missing__(self, word: str) -> tuple[int, int, str, bool]:
-        bare = "".join(_BARE.findall(word))
+        bare = word if word.isalpha() else "".join(_BARE.findall(word))
         plain = bare.lower()
-        code = int(word_hashes(plain)[0]) if plain else 0
-        if any(c.isdigit() for c in bare):
-            inside = code = int(NUMBER)
+        if any(map(str.isdigit, bare)):
+            inside = code = NUMBER
         elif plain in UNITS:
-            inside = code = int(UNIT)
+            inside = code = UNIT
         else:
-            inside = int(NAME) if len(bare) > 1 and bare[0].isupper() and bare[1:].islower() else code
+            code = _code(plain)
+            inside = NAME if len(bare) > 1 and bare[0].isupper() and bare[1:].islower() else code
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = out = (inside, code, plain, word.rstrip("\"')*&%$#").endswith((".", "!", "?", ":")))
+        self[word] = out = (inside, code, plain, word.rstrip("\"')*&%$#")[-1:] in (".", "!", "?", ":"))
         return out
 
 
@@ -57,12 +64,11 @@ _templates = _Templates()
 
 
 def template(text: str | None) -> tuple[np.ndarray, list[str]]:
-    """Template hashes of the text's words, and the bare words; pure punctuation is left out."""
-    codes, bare, start = [], [], True
+    """Template codes of the text's words, and the bare words; pure punctuation is left out."""
+    codes, bare = [], []
     for line in (text or "").split("\n"):
         start = True
-        for word in line.split():
-            inside, first, plain, ends = _templates[word]
+        for inside, first, plain, ends in map(_templates.__getitem__, line.split()):
             if plain:
                 codes.append(first if start else inside)
                 bare.append(plain)

@@ -32,16 +32,22 @@ FAMILY_NAMES = {
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _given = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _titles = "|".join(t for ts in TITLES.values() for t in ts)
+# Each begins with a cheap look at the first character, as most places in a text start nothing.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
-    "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}]|-\d)",
-    "phone": r"(?<![\p{L}\p{N}+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + _END + r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}" + _END,
-    "card": _EDGE + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})" + _END,
-    "token": _EDGE + r"(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{24,}+",
-    "person": _EDGE + rf"(?:(?:{_titles})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?|(?:{_given}) \p{{Lu}}[\p{{L}}'-]+)",
+    "ip": r"(?=\d)(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)",
+    "ssn": r"(?=\d)(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}]|-\d)",
+    "phone": r"(?=[\d+(])(?<![\p{L}\p{N}+(])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4})" + _END,
+    "card": r"(?=\d)" + _EDGE + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})" + _END,
+    "token": r"(?=[A-Za-z0-9])" + _EDGE + r"(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{24,}+",
+    "person": rf"(?=[A-ZА-Яг]){_EDGE}(?:(?:{_titles})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?|(?:{_given}) \p{{Lu}}[\p{{L}}'-]+)",
 }
-ANY = "|".join(PATTERNS.values())
+
+
+def _pattern(text: Column) -> Column:
+    """The kinds of private data that the text can hold at all, as one pattern."""
+    numeric = "|".join(PATTERNS[k] for k in ("ip", "ssn", "phone", "card", "token"))
+    return F.concat_ws("|", F.when(text.contains("@"), PATTERNS["email"]), F.when(text.rlike("[0-9]"), numeric), F.lit(PATTERNS["person"]))
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -124,7 +130,7 @@ def with_surrogates(text: Column, key: str) -> Column:
     values stay distinct.
     """
 
-    def replaced(found: Column) -> Column:
+    def replaced(found: Column, pattern: Column) -> Column:
         def with_values(values: Column) -> Column:
             def with_first(first: Column) -> Column:
                 def settled(name: Column, i: Column) -> Column:
@@ -135,10 +141,10 @@ def with_surrogates(text: Column, key: str) -> Column:
 
             def in_place(names: Column) -> Column:
                 new = F.transform(found, lambda v: F.get(names, (F.array_position(values, v) - 1).cast("int")))
-                return F.array_join(F.zip_with(F.split(text, ANY, -1), new, lambda part, name: F.concat(part, F.coalesce(name, F.lit("")))), "")
+                return F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda part, name: F.concat(part, F.coalesce(name, F.lit("")))), "")
 
             return _bound(F.transform(values, lambda v: surrogate(v, key, F.lit(0))), with_first)
 
         return F.when(F.size(found) > 0, _bound(F.array_sort(F.array_distinct(found)), with_values)).otherwise(text)
 
-    return _bound(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced)
+    return _bound(_pattern(text), lambda pattern: _bound(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: replaced(found, pattern)))

@@ -22,7 +22,7 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Hashes of the text's closed syncmers, in text order.
+    """32-bit hashes of the text's closed syncmers, in text order.
 
     A text that has none, because it is short, has its own hash as its one
     anchor. NULL and texts without words have no anchors.
@@ -33,7 +33,7 @@ def anchors(text: Column) -> Column:
         def anchor(first: Column, i: Column) -> Column:
             middle, last = F.get(inner, i + 1), F.get(inner, i + 2)
             edge = ((first <= middle) & (first <= last)) | ((last <= middle) & (last <= first))
-            return F.when(edge, F.xxhash64(first, last))
+            return F.when(edge, F.shiftrightunsigned(F.xxhash64(first, last), 32))
 
         return F.array_compact(F.transform(inner, anchor))
 
@@ -41,7 +41,7 @@ def anchors(text: Column) -> Column:
         return F.transform(hashes, lambda h, i: F.when(i + 1 < F.size(hashes), F.xxhash64(h, F.get(hashes, i + 1))))
 
     def chosen(hashes: Column) -> Column:
-        whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
+        whole = F.when(F.size(hashes) > 0, F.array(F.shiftrightunsigned(F.xxhash64(hashes), 32))).otherwise(F.array().cast("array<bigint>"))
         return _bound(_bound(inner_runs(hashes), select), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
     return _bound(F.transform(words, lambda w: F.xxhash64(w)), chosen)
@@ -53,8 +53,7 @@ def fingerprint(text: Column) -> Column:
     Texts with the same words in the same order have equal fingerprints; NULL and
     texts without words have the empty one.
     """
-    short = F.transform(anchors(text), lambda a: F.shiftrightunsigned(a, 32))
-    least = F.slice(F.sort_array(F.array_distinct(short)), 1, SKETCH_SIZE)
+    least = F.slice(F.sort_array(F.array_distinct(anchors(text))), 1, SKETCH_SIZE)
     return F.array_join(F.transform(least, lambda a: F.lpad(F.lower(F.hex(a)), 8, "0")), " ")
 
 
