@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 800_000
+REMEMBERED = 250_000
+AT_ONCE = 10_000
 
 
 def at_spaces(text: str) -> list[str]:
@@ -40,8 +41,8 @@ class ChunkEncoder:
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         texts = list(texts)
         out: list[bytes] = []
-        for i in range(0, len(texts), 500):
-            chunks = [self.cut(t) for t in texts[i : i + 500]]
+        for i in range(0, len(texts), 200):
+            chunks = [self.cut(t) for t in texts[i : i + 200]]
             new = list({c for cs in chunks for c in cs if c not in self.known})
             known = self.known
             if len(known) + len(new) > REMEMBERED:  # what is full stays as it is: frequent words came first
@@ -51,6 +52,8 @@ class ChunkEncoder:
         return out
 
     def _encode_new(self, chunks: list[str]) -> dict[str, bytes]:
+        if len(chunks) > AT_ONCE:  # encodings take far more memory than the ids kept of them
+            return {c: ids for i in range(0, len(chunks), AT_ONCE) for c, ids in self._encode_new(chunks[i : i + AT_ONCE]).items()}
         found = {}
         groups = [chunks[i : i + 200] for i in range(0, len(chunks), 200)]
         for group, encoding in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):

@@ -24,7 +24,7 @@ from martwright.llm.words import windows
 
 WINDOW, SHARE = 5, 0.8
 BLOCK_ITEMS = 20_000
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces lb lbs pound pounds ton tons ml l liter liters litre litres "

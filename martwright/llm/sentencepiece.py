@@ -22,6 +22,7 @@ from martwright.llm.chunks import ChunkEncoder
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+BATCH = 500
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -114,7 +115,7 @@ class Pieces:
         return chunks
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(x, "<u4").astype(np.int32) for x in self.encoder.encode(texts)]
+        return [np.frombuffer(x, "<i4") for x in self.encoder.encode(texts)]
 
     @cached_property
     def _bytes(self) -> list[bytes]:
@@ -161,10 +162,12 @@ def encode_documents(docs: DataFrame, model: bytes, parity_docs: int = 100) -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("ids array<int>, decoded string")
-    def coded(texts: pd.Series) -> pd.DataFrame:
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(shared.value)
-        ids = pieces.encode(list(texts))
-        return pd.DataFrame({"ids": ids, "decoded": [pieces.decode(x) for x in ids]})
+        for texts in batches:
+            for i in range(0, len(texts), BATCH):  # ids of a whole batch would take several times its text
+                ids = pieces.encode(list(texts[i : i + BATCH]))
+                yield pd.DataFrame({"ids": ids, "decoded": [pieces.decode(x) for x in ids]})
 
     out = docs.select("doc_id", coded("text").alias("coded"))
     return out.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", "coded.decoded")
