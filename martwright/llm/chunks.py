@@ -6,18 +6,21 @@ chunk is encoded once per worker, in multithreaded batches.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 250_000
+REMEMBERED = 350_000
 AT_ONCE = 10_000
 
+_WORD_END = re.compile(r"(?<=[^\W\d_])([.,])(?= |$)")
+
 
 def at_spaces(text: str) -> list[str]:
-    """Cuts at spaces and line feeds, for tokenizers that drop white space."""
-    return text.replace("\n", " ").split(" ")
+    """Cuts at spaces, line feeds and before a comma or full stop that ends a word, for tokenizers that drop white space and never join letters with punctuation."""
+    return _WORD_END.sub(r" \1", text.replace("\n", " ")).split(" ")
 
 
 class ChunkEncoder:
