@@ -51,7 +51,7 @@ def blank_date() -> Column:
 # an optional leading minus, digits and at most one point, with a digit.
 _NUMBER_DROP = r"[^0-9.\-\\]"
 _NUMBER_SHAPE = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_INT_SHAPE = r"^[+-]?[0-9]+$"
+_INT_SHAPE = r"^[+-]?[0-9]+\z"
 # Year, month and day: four digits, a separator, one or two digits, a
 # separator, one or two digits, then nothing or a non-digit and any tail.
 _DATE_SHAPE = r"(?s)^\s*([0-9]{4})[^0-9]([0-9]{1,2})[^0-9]([0-9]{1,2})([^0-9].*)?$"

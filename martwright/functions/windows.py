@@ -25,9 +25,9 @@ def as_date(value) -> dt.date:
     raise TypeError(f"not a date: {value!r}")
 
 
-def rolling_window(as_of, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> tuple[dt.date, dt.date]:
-    """The default load window: ``as_of`` minus ``lookback_days`` through ``as_of``."""
-    end = as_date(as_of)
+def rolling_window(as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> tuple[dt.date, dt.date]:
+    """The default load window: ``as_of`` (today if None) minus ``lookback_days`` through ``as_of``."""
+    end = dt.date.today() if as_of is None else as_date(as_of)
     return end - dt.timedelta(days=lookback_days), end
 
 

@@ -2,18 +2,16 @@
 
 A global ``row_number()`` over all rows would pull every row into one task.
 Instead each row's id is its partition's offset plus its position inside the
-partition: one small job counts rows per partition (one number per partition
-comes back to the driver), and the offsets are then added in a narrow
-projection.  This needs a plan whose partitions are reproducible between the
-two jobs; a Parquet scan with filters and projections is, anything with a
-shuffle is made so with a reliable ``checkpoint()`` first.
+partition. The rows are checkpointed first: each checkpoint file is one
+partition from then on, however many cores come or go between counting the
+rows and writing them.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # monotonically_increasing_id() puts the partition index above bit 33.
@@ -30,35 +28,21 @@ def _row_in_partition() -> Column:
     return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_SHIFT)
 
 
-def number_rows(
-    df: DataFrame,
-    start_after: int,
-    id_col: str = "id",
-    stable: bool = False,
-    order_by: list[str] | None = None,
-) -> Numbered:
+def number_rows(df: DataFrame, start_after: int, id_col: str = "id", order_by: list[str] | None = None) -> Numbered:
     """Give every row of ``df`` a unique id in ``start_after + 1 .. start_after + n``.
 
-    ``stable=True`` promises that ``df`` yields the same rows in the same
-    partitions every time it is computed (a file scan with narrow steps);
-    otherwise it is checkpointed first.  ``order_by`` range-partitions and
-    sorts the rows first so that ids follow that order across partitions.
+    ``order_by`` range-partitions and sorts the rows first so that ids follow
+    that order across partitions.
     """
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-        stable = False
-    if not stable:
-        df = df.checkpoint(eager=True)
-    counts = dict(
-        df.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    )  # one row per non-empty partition
-    if not counts:
-        return Numbered(df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0), 0, start_after)
-    offsets = []
-    running = 0
-    for p in range(max(counts) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.spark_partition_id() + 1)
-    rows = df.withColumn(id_col, F.lit(start_after) + offset + _row_in_partition() + F.lit(1))
-    return Numbered(rows, running, start_after + running)
+    df = df.checkpoint(eager=True)
+    counts = df.groupBy(F.spark_partition_id().alias("_partition")).agg(F.count("*").alias("_rows"))
+    # One small row per partition, so a single task can add them up.
+    before = F.sum("_rows").over(Window.orderBy("_partition")) - F.col("_rows")
+    offsets = counts.select("_partition", before.alias("_offset"))
+    placed = df.select("*", F.spark_partition_id().alias("_partition"), _row_in_partition().alias("_row"))
+    new_id = F.lit(start_after) + F.col("_offset") + F.col("_row") + 1
+    rows = placed.join(F.broadcast(offsets), "_partition").select(*df.columns, new_id.cast("bigint").alias(id_col))
+    count = df.count()
+    return Numbered(rows, count, start_after + count)

@@ -62,7 +62,8 @@ def filter_checks(
     check_type: str | None = None,
 ) -> DataFrame:
     """The newest ``limit`` rows, then the optional exact filters, plus the calendar ``date``."""
-    rows = recent_checks(log, limit)
+    # Without a limit there is nothing to rank, so the log is not sorted.
+    rows = log.select(*LOG_COLUMNS) if limit is None else recent_checks(log, limit)
     if status is not None:
         rows = rows.where(F.col("status") == F.lit(status))
     if check_type is not None:
@@ -127,12 +128,8 @@ def counts_by_type(chosen: DataFrame) -> DataFrame:
 def _status_columns(rows: DataFrame, statuses: list[str] | None) -> list[str]:
     if statuses is not None:
         return list(statuses)
-    # The distinct statuses name the output columns, so their number is capped
-    # as Spark caps pivot values; more than that is an error, not a truncation.
-    cap = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    seen = {r[0] for r in rows.select("status").distinct().limit(cap + 1).collect()}
-    if len(seen) > cap:
-        raise ValueError(f"more than {cap} distinct statuses; pass the status columns explicitly")
+    # The distinct statuses name the output columns.
+    seen = {r[0] for r in rows.select("status").distinct().collect()}
     return [s for s in KNOWN_STATUSES if s in seen] + sorted(seen - set(KNOWN_STATUSES))
 
 
@@ -196,10 +193,16 @@ def dashboard_report(
 ) -> DataFrame:
     """The whole dashboard for one limit and filter choice, as one long table.
 
-    Columns: section, item, status, value (a count or a percentage).  The
-    chosen rows are computed once and every section reads them.
+    Columns: section, item, status, value (a count or a percentage), at and
+    message. The newest rows are read from the log once and checkpointed; every
+    section reads those.
     """
-    chosen = filter_checks(log, limit, status, check_type)
+    recent = recent_checks(log, limit).checkpoint()
+    chosen = filter_checks(recent, None, status, check_type)
+    listed = lambda section, rows: rows.select(
+        F.lit(section).alias("section"), F.col("check_type").alias("item"), "status", F.lit(None).cast("double").alias("value"),
+        F.col("execution_date").alias("at"), F.col("error_message").alias("message"),
+    )
     kpi = check_kpis(chosen)
     sections = [
         kpi.select(
@@ -216,6 +219,18 @@ def dashboard_report(
             F.lit("status_share_pct").alias("section"), F.lit(None).cast("string").alias("item"), "status",
             F.col("share_pct").alias("value"),
         ),
+        status_distribution(chosen).select(
+            F.lit("status_count").alias("section"), F.lit(None).cast("string").alias("item"), "status",
+            F.col("count").cast("double").alias("value"),
+        ),
+        success_rate(chosen).select(
+            F.lit("gap_to_target").alias("section"), F.col("band").alias("item"), F.lit(None).cast("string").alias("status"),
+            F.col("gap_to_target").alias("value"),
+        ),
+        filter_options(recent, None).select(
+            F.lit("filter_option").alias("section"), F.col("field").alias("item"), F.col("value").alias("status"),
+            F.lit(None).cast("double").alias("value"),
+        ),
         success_rate(chosen).select(
             F.lit("success_rate").alias("section"), F.col("band").alias("item"), F.lit(None).cast("string").alias("status"),
             F.col("success_rate").alias("value"),
@@ -237,7 +252,8 @@ def dashboard_report(
             F.lit("failed").alias("status"), "value",
         ),
     ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
+    out = listed("listing", chosen).unionByName(listed("latest", latest_checks(chosen)))
+    out = out.unionByName(listed("failed", chosen.where(F.col("status") == "failed")))
+    for s in sections:
+        out = out.unionByName(s, allowMissingColumns=True)
     return out

@@ -170,7 +170,7 @@ def load_fact(wh: Warehouse, as_of=None, max_broadcast_bytes: int | None = None,
     """
     start, end = _window(as_of, window)
     rows = wh.structured().where(window_or_undated(F.col("sale_date"), start, end))
-    numbered = number_rows(rows, wh.high_water("sales_fact"), id_col="_fact_id", stable=True)
+    numbered = number_rows(rows, wh.high_water("sales_fact"), id_col="_fact_id")
     dims = {kind: wh.dimension(kind) for kind in DIMENSIONS}
     kwargs = {} if max_broadcast_bytes is None else {"max_broadcast_bytes": max_broadcast_bytes}
     built = build_fact(

@@ -218,7 +218,7 @@ def surrogate_keys(spark, folder):
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
     wh.advance_high_water("sales_fact", int(mart_history(spark, folder).agg(F.max("id")).collect()[0][0] or 0))
     jobs.load_structured(wh, landing(spark, folder), LOAD_AS_OF)
-    numbered = number_rows(wh.structured(), wh.high_water("sales_fact"), id_col="fact_id", stable=True)
+    numbered = number_rows(wh.structured(), wh.high_water("sales_fact"), id_col="fact_id")
     wh.advance_high_water("sales_fact", numbered.last_id)
     return numbered.rows.select(*[f.name for f in STRUCTURED_SCHEMA.fields], "fact_id")
 

@@ -167,7 +167,8 @@ class Warehouse:
         cols = []
         for f in _LOAD_RESULT_FIELDS:
             cols.append(F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name))
-        rows.select(*cols, OUTCOME).write.mode("overwrite").partitionBy(OUTCOME).parquet(self.path("load_results"))
+        # A session set to dynamic overwrite would keep the side that gets no rows.
+        rows.select(*cols, OUTCOME).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(OUTCOME).parquet(self.path("load_results"))
 
     def _outcome(self, outcome: str) -> DataFrame | None:
         part = f"{self.path('load_results')}/{OUTCOME}={outcome}"
