@@ -46,10 +46,9 @@ def paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     on_path = own.join(parents, ["tree_id", "message_id"], "left_anti").select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("above"))
     for reach, jump in reversed(jumps):
         step = on_path.join(jump.withColumnRenamed("from", "message_id"), ["tree_id", "message_id"])
-        on_path = on_path.unionByName(step.select("tree_id", "leaf_id", F.col("to").alias("message_id"), (F.col("above") + reach).alias("above")))
+        on_path = on_path.unionByName(step.select("tree_id", "leaf_id", F.col("to").alias("message_id"), (F.col("above") + reach).alias("above"))).checkpoint()
     if branches is None:
         return on_path
-    on_path = on_path.checkpoint()
     scored = on_path.join(own, ["tree_id", "message_id"]).groupBy("tree_id", "leaf_id").agg(F.sum("score").alias("total"))
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("total"), "leaf_id"))
     chosen = scored.withColumn("rank", rank).filter(F.col("rank") <= branches).select("tree_id", "leaf_id")

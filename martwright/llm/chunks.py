@@ -6,7 +6,6 @@ chunk is encoded once per worker, in multithreaded batches.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -15,12 +14,21 @@ from tokenizers import Tokenizer
 REMEMBERED = 350_000
 AT_ONCE = 10_000
 
-_WORD_END = re.compile(r"(?<=[^\W\d_])([.,])(?= |$)")
-
 
 def at_spaces(text: str) -> list[str]:
-    """Cuts at spaces, line feeds and before a comma or full stop that ends a word, for tokenizers that drop white space and never join letters with punctuation."""
-    return _WORD_END.sub(r" \1", text.replace("\n", " ")).split(" ")
+    """Cuts at spaces and line feeds, for tokenizers that drop white space."""
+    return text.replace("\n", " ").split(" ")
+
+
+def in_parts(chunk: str) -> tuple[str, ...]:
+    """The chunk in parts that are encoded alike by themselves, for tokenizers that ignore case and never join letters with punctuation."""
+    if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha():
+        return (*in_parts(chunk[:-1]), chunk[-1])
+    return (chunk.lower() if chunk.isascii() and chunk.isalpha() else chunk,)
+
+
+def whole(chunk: str) -> tuple[str, ...]:
+    return (chunk,)
 
 
 class ChunkEncoder:
@@ -28,8 +36,9 @@ class ChunkEncoder:
 
     _made: dict[tuple[int, int], ChunkEncoder] = {}
 
-    def __init__(self, tokenizer: str | Tokenizer, width: int, cut: Callable[[str], list[str]] = at_spaces):
+    def __init__(self, tokenizer: str | Tokenizer, width: int, cut: Callable[[str], list[str]] = at_spaces, parts: Callable[[str], tuple[str, ...]] = in_parts):
         self.tokenizer = Tokenizer.from_str(tokenizer) if isinstance(tokenizer, str) else tokenizer
+        self.parts = parts
         self.cut, self.type = cut, f"<u{width}"
         self.known: dict[str, bytes] = {"": b""}
 
@@ -50,7 +59,9 @@ class ChunkEncoder:
             known = self.known
             if len(known) + len(new) > REMEMBERED:  # what is full stays as it is: frequent words came first
                 known = _Layered(known)
-            known.update(self._encode_new(new))
+            parts = {c: self.parts(c) for c in new}
+            known.update(self._encode_new(list({p for ps in parts.values() for p in ps if p not in self.known})))
+            known.update({c: b"".join(map(known.__getitem__, ps)) for c, ps in parts.items()})
             out += [b"".join(map(known.__getitem__, cs)) for cs in chunks]
         return out
 

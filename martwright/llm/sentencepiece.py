@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
-from martwright.llm.chunks import ChunkEncoder
+from martwright.llm.chunks import ChunkEncoder, whole
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -84,7 +84,7 @@ class Pieces:
 
     @cached_property
     def encoder(self) -> ChunkEncoder:
-        return ChunkEncoder(self.tokenizer, 4, self.cut)
+        return ChunkEncoder(self.tokenizer, 4, self.cut, whole)
 
     def normalise(self, text: str) -> str:
         if self.char_map:
