@@ -6,12 +6,12 @@ chunk is encoded once per worker, in multithreaded batches.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 350_000
+REMEMBERED = 1_000_000
 AT_ONCE = 10_000
 
 
@@ -39,8 +39,8 @@ class ChunkEncoder:
     def __init__(self, tokenizer: str | Tokenizer, width: int, cut: Callable[[str], list[str]] = at_spaces, parts: Callable[[str], tuple[str, ...]] = in_parts):
         self.tokenizer = Tokenizer.from_str(tokenizer) if isinstance(tokenizer, str) else tokenizer
         self.parts = parts
-        self.cut, self.type = cut, f"<u{width}"
-        self.known: dict[str, bytes] = {"": b""}
+        self.cut, self.type = cut, {2: "H", 4: "I"}[width]
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, tokenizer: str, width: int) -> ChunkEncoder:
@@ -55,12 +55,13 @@ class ChunkEncoder:
         out: list[bytes] = []
         for i in range(0, len(texts), 200):
             chunks = [self.cut(t) for t in texts[i : i + 200]]
-            new = list({c for cs in chunks for c in cs if c not in self.known})
-            known = self.known
-            if len(known) + len(new) > REMEMBERED:  # what is full stays as it is: frequent words came first
-                known = _Layered(known)
-            parts = {c: self.parts(c) for c in new}
-            known.update(self._encode_new(list({p for ps in parts.values() for p in ps if p not in self.known})))
+            known, words = self.known, set().union(*chunks)
+            new = words.difference(known)
+            if len(known) + len(new) > REMEMBERED:  # start afresh: frequent words are soon known again
+                known.clear()
+                new = words
+            parts = {c: self.parts(c) if c else () for c in new}
+            known.update(self._encode_new(list({p for ps in parts.values() for p in ps if p not in known})))
             known.update({c: b"".join(map(known.__getitem__, ps)) for c, ps in parts.items()})
             out += [b"".join(map(known.__getitem__, cs)) for cs in chunks]
         return out
@@ -68,24 +69,4 @@ class ChunkEncoder:
     def _encode_new(self, chunks: list[str]) -> dict[str, bytes]:
         if len(chunks) > AT_ONCE:  # encodings take far more memory than the ids kept of them
             return {c: ids for i in range(0, len(chunks), AT_ONCE) for c, ids in self._encode_new(chunks[i : i + AT_ONCE]).items()}
-        found = {}
-        groups = [chunks[i : i + 200] for i in range(0, len(chunks), 200)]
-        for group, encoding in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
-            ids = np.array(encoding.ids, self.type).tobytes()
-            size = int(self.type[2:])
-            owner = np.array([-1 if w is None else w for w in encoding.word_ids], int)
-            limits = np.searchsorted(owner, np.arange(len(group) + 1)) * size
-            for chunk, a, b in zip(group, limits, limits[1:]):
-                found[chunk] = ids[a:b]
-        return found
-
-
-class _Layered(dict):
-    """New entries over a dictionary that stays unchanged."""
-
-    def __init__(self, below: dict[str, bytes]):
-        super().__init__()
-        self.below = below
-
-    def __missing__(self, key: str) -> bytes:
-        return self.below[key]
+        return {c: array(self.type, e.ids).tobytes() for c, e in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False))}
