@@ -91,10 +91,6 @@ def _number(p: NumberParts) -> ParsedNumber:
     return ParsedNumber(F.when(~bad, p.value), bad, huge, negative)
 
 
-def parse_number_parts(raw: Column) -> ParsedNumber:
-    return _number(number_parts(strip_number(raw)))
-
-
 def number_from(p: NumberParts) -> Cleaned:
     n = _number(p)
     return Cleaned(n.value, n.bad)

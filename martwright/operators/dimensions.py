@@ -76,12 +76,6 @@ def new_members(existing: DataFrame, candidates: DataFrame, key: str, start_afte
     return number_rows(unseen, start_after, order_by=[key])
 
 
-def insert_new(existing: DataFrame, candidates: DataFrame, key: str, start_after: int) -> DataFrame:
-    """The dimension after the insert: every existing member plus the new ones."""
-    added = new_members(existing, candidates, key, start_after).rows
-    return existing.select("id", key).unionByName(added.select("id", key))
-
-
 def all_candidates(structured: DataFrame, start, end, keys: dict[str, str]) -> DataFrame:
     """Candidate members of every dimension at once, as (kind, member) rows.
 

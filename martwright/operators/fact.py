@@ -2,9 +2,7 @@
 
 ``build_fact`` keeps every structured row in the window or undated and looks
 up its five dimension keys by label.  Labels come from the sale, so a label
-with no member keeps its text and gets a NULL key.  The fact keeps history
-outside the load window; a load replaces the window's dates and the undated
-rows as whole ``sale_date`` partitions.
+with no member keeps its text and gets a NULL key.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.windows import window_dated, window_or_undated
+from martwright.functions.windows import window_or_undated
 from martwright.operators.joins import DEFAULT_BROADCAST_BYTES, lookup_join, measure
 from martwright.schemas import FACT_COLUMNS
 
@@ -56,29 +54,9 @@ def build_fact(
     return rows.select(*built, *(keep_cols or []))
 
 
-def replace_window(fact: DataFrame, new_rows: DataFrame, start, end) -> DataFrame:
-    """The fact after replacement, as one logical plan.
-
-    Rows dated outside ``[start, end]`` keep every value and id; rows dated
-    inside it or undated are replaced by ``new_rows`` (which carry their ids).
-    """
-    kept = fact.where(~window_or_undated(F.col("sale_date"), start, end))
-    return kept.select(*FACT_COLUMNS).unionByName(new_rows.select(*FACT_COLUMNS))
-
-
 def mart_view(fact: DataFrame, name: str | None = "sales_mart") -> DataFrame:
     """The 16 fact columns in their fixed order, registered as a temporary view when ``name`` is given."""
     mart = fact.select(*FACT_COLUMNS)
     if name:
         mart.createOrReplaceTempView(name)
     return mart
-
-
-def dated_in(mart: DataFrame, start, end) -> DataFrame:
-    """Mart rows dated in ``[start, end]``; undated rows are dropped."""
-    return mart.where(window_dated(F.col("sale_date"), start, end))
-
-
-def dated_or_undated_in(mart: DataFrame, start, end) -> DataFrame:
-    """Mart rows dated in ``[start, end]`` plus every undated row."""
-    return mart.where(window_or_undated(F.col("sale_date"), start, end))

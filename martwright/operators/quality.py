@@ -109,11 +109,6 @@ def mart_metrics(mart: DataFrame, start, end) -> DataFrame:
     return combine_metrics(_mart_terms(mart, start, end))
 
 
-def duplicate_ids(mart: DataFrame, start, end, key: str = "id") -> DataFrame:
-    """One row: rows minus distinct non-NULL keys in the window, exactly."""
-    return combine_metrics(_duplicate_terms(mart, start, end, key)).select("duplicates")
-
-
 def source_rows(structured: DataFrame, start, end) -> DataFrame:
     """One row: structured rows dated in the window."""
     return combine_metrics(_source_terms(structured, start, end)).select("source_rows")

@@ -106,12 +106,9 @@ def load_results(cleaned: DataFrame, start, end) -> DataFrame:
     )
 
 
-def add_dimension_members(wh: Warehouse, structured: DataFrame, start, end, return_rows: bool = False):
+def add_dimension_members(wh: Warehouse, structured: DataFrame, start, end) -> dict[str, int]:
     """Append each dimension's unseen members from rows dated in the window; returns how many were added.
 
-    With ``return_rows`` it returns the added (kind, member, id) rows
-    instead, or None when nothing was added.
-
     All five dimensions share one candidate pass, one anti-join and one
     numbering job.  The high-water marks advance before the members are
     written, so ids are never handed out twice, even when a run stops in
@@ -126,42 +123,15 @@ def add_dimension_members(wh: Warehouse, structured: DataFrame, start, end, retu
     candidates = all_candidates(structured, start, end, keys)
     rows, last = number_new_members(candidates, existing, marks)
     if not last:
-        return None if return_rows else {kind: 0 for kind in keys}
+        return {kind: 0 for kind in keys}
     wh.advance_high_waters({f"dim_{kind}": v for kind, v in last.items()})
     for kind in last:
         wh.append_dimension(
             kind, rows.where(F.col("kind") == kind).select("id", F.col("member").alias(keys[kind]))
         )
-    if return_rows:
-        return rows
     return {kind: last.get(kind, marks[kind]) - marks[kind] for kind in keys}
 
 
-def replace_fact_window(wh: Warehouse, new_rows: DataFrame, start, end, new_months: set) -> None:
-    """Replace the fact's rows dated in ``[start, end]`` and its undated rows by ``new_rows``.
-
-    The fact is stored in monthly partitions, so every month the window
-    touches is rewritten whole: the rows dated outside the window, which only
-    the two partly covered edge months can hold (and only they are read),
-    are checkpointed and written back together with the new rows.  Stored months that end up with no rows are emptied,
-    so no stale date survives.  ``new_months`` are the months (None for
-    undated) that ``new_rows`` holds.
-    """
-    stored = wh.fact_months(start, end)
-    start, end = as_date(start), as_date(end)
-    # Only a month the window covers partly can hold rows to keep.
-    edges = {start.replace(day=1)} if start.day != 1 else set()
-    if (end + dt.timedelta(days=1)).day != 1:
-        edges.add(end.replace(day=1))
-    kept = wh.fact_in_months(sorted(edges)).where(~window_or_undated(F.col("sale_date"), start, end))
-    # The write below overwrites the partitions these rows are read from.
-    kept = kept.checkpoint(eager=True)
-    kept_months = {r[0] for r in kept.select(F.trunc("sale_date", "month")).distinct().collect()}
-    wh.write_fact_months(kept.unionByName(new_rows.select(*FACT_COLUMNS)))
-    filled = set(new_months) | kept_months
-    wh.empty_fact_months([m for m in stored if m not in filled])
-
-
 def load_fact(wh: Warehouse, as_of=None, max_broadcast_bytes: int | None = None, window=None) -> DataFrame:
     """Replace the fact's window and undated rows with rows built against the stored dimensions.
 
@@ -177,11 +147,8 @@ def load_fact(wh: Warehouse, as_of=None, max_broadcast_bytes: int | None = None,
         numbered.rows, dims, start, end, keep_cols=["_fact_id"], dim_bytes=wh.dimension_sizes(), **kwargs
     )
     new_rows = built.withColumnRenamed("_fact_id", "id").select(*FACT_COLUMNS)
-    # At most one row per month of the window, plus one for undated rows.
-    new_months = {r[0] for r in rows.select(F.trunc("sale_date", "month")).distinct().collect()}
-
     wh.advance_high_water("sales_fact", numbered.last_id)
-    replace_fact_window(wh, new_rows, start, end, new_months)
+    wh.replace_fact_window(new_rows, start, end)
     return wh.fact()
 
 
@@ -281,17 +248,6 @@ def backfill_mart(wh: Warehouse, landing: DataFrame, as_of_dates: list) -> DataF
     return wh.fact()
 
 
-def month_ends(first_month: dt.date, last_month: dt.date) -> list[dt.date]:
-    """The last day of every month from ``first_month`` to ``last_month``."""
-    out = []
-    y, m = first_month.year, first_month.month
-    while (y, m) <= (last_month.year, last_month.month):
-        ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
-        out.append(dt.date(ny, nm, 1) - dt.timedelta(days=1))
-        y, m = ny, nm
-    return out
-
-
 __all__ = [
     "STEPS",
     "add_dimension_members",
@@ -301,10 +257,8 @@ __all__ = [
     "load_fact",
     "load_mart",
     "load_structured",
-    "month_ends",
     "nightly_load",
     "quarantined",
-    "replace_fact_window",
     "run_quality_checks",
     "structured_rows",
     "window_dated",

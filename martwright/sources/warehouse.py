@@ -8,8 +8,8 @@ Layout (each entry is a folder of Parquet files):
                        undated rows), ``outcome=quarantined`` the landing rows
                        that could not be parsed
 ``dim_<kind>``         insert-only dimensions, appended
-``sales_fact``         the fact, stored by sale date in monthly partitions (NULL
-                       dates in the default partition); loads replace whole months
+``sales_fact``         the fact, one partition per sale date (NULL dates in the
+                       default partition) and, below it, per load or stream batch
 ``check_log``          data-quality results, appended
 ``_high_water``        append-only record of the largest id handed out per table
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.functions.windows import as_date
+from martwright.functions.windows import window_dated, window_or_undated
 from martwright.schemas import (
     CHECK_LOG_SCHEMA,
     FACT_COLUMNS,
@@ -71,15 +71,14 @@ HIGH_WATER_SCHEMA = T.StructType(
     ]
 )
 
-# The fact is stored by sale date, one partition per calendar month (its first
-# day), undated rows in the default partition.
-FACT_PARTITION = "sale_month"
-_FACT_DATA_SCHEMA = FACT_SCHEMA
-_FACT_READ_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(FACT_PARTITION, T.DateType(), True)])
-
-
-def _month_of(value) -> dt.date:
-    return as_date(value).replace(day=1)
+# What wrote a fact row: LOAD, or the name of a stream's micro-batch.
+FACT_BATCH, LOAD = "written_by", "load"
+# Marks the one row of a partition that no longer holds sales.
+NO_SALES = "no_sales"
+FACT_PARTITIONS = ["sale_date", FACT_BATCH]
+_STORED_FACT_SCHEMA = T.StructType(
+    FACT_SCHEMA.fields + [T.StructField(NO_SALES, T.BooleanType(), True), T.StructField(FACT_BATCH, T.StringType(), True)]
+)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -126,8 +125,7 @@ class Warehouse:
         """
         for kind, (key, _, _) in DIMENSIONS.items():
             self._create_if_absent(f"dim_{kind}", dimension_schema(key))
-        if not self.exists("sales_fact"):
-            self.empty_fact_months([None])
+        self._create_if_absent("sales_fact", _STORED_FACT_SCHEMA, FACT_PARTITIONS)
         self._create_if_absent("check_log", CHECK_LOG_SCHEMA)
 
     # -- raw, structured and quarantine: replaced as a whole ------------------------
@@ -143,10 +141,6 @@ class Warehouse:
     def raw(self) -> DataFrame:
         return self._read("raw_sales", RAW_SCHEMA)
 
-    def replace_structured(self, rows: DataFrame) -> None:
-        """Replace the structured table (and leave the quarantine empty)."""
-        self.replace_load_results(rows.withColumn(OUTCOME, F.lit(LOADED)))
-
     def replace_quarantine(self, rows: DataFrame) -> None:
         """Replace the quarantine (and leave the structured table empty); ``rows`` has the raw column names."""
         raw = rows.select(
@@ -207,78 +201,47 @@ class Warehouse:
             self.path(f"dim_{kind}")
         )
 
-    # -- fact: partitioned by sale month ---------------------------------------------
-    def fact(self, start=None, end=None, undated: bool = False) -> DataFrame:
-        """The fact's 16 columns.
+    # -- fact: partitioned by sale date ----------------------------------------------
+    def fact_by_batch(self) -> DataFrame:
+        """The fact's 16 columns and what wrote each row."""
+        return self._read("sales_fact", _STORED_FACT_SCHEMA).where(F.col(NO_SALES).isNull()).select(*FACT_COLUMNS, FACT_BATCH)
 
-        With ``start`` and ``end`` only the month partitions that can hold
-        dates of ``[start, end]`` are read (plus the undated partition when
-        ``undated``); callers still filter on ``sale_date`` itself.
-        """
-        df = (
-            self.spark.read.schema(_FACT_READ_SCHEMA)
-            .option("basePath", self.path("sales_fact"))
-            .parquet(self.path("sales_fact"))
-        )
+    def fact(self, start=None, end=None) -> DataFrame:
+        """The fact's 16 columns; with ``start`` and ``end`` only the dates of ``[start, end]`` are read."""
+        rows = self.fact_by_batch()
         if start is not None and end is not None:
-            month = F.col(FACT_PARTITION)
-            keep = month.between(F.lit(_month_of(start)), F.lit(_month_of(end)))
-            df = df.where(keep | month.isNull() if undated else keep)
-        return df.select(*FACT_COLUMNS)
-
-    def fact_in_months(self, months: list) -> DataFrame:
-        """The fact rows stored in the given month partitions (month starts) only."""
-        if not months:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        df = (
-            self.spark.read.schema(_FACT_READ_SCHEMA)
-            .option("basePath", self.path("sales_fact"))
-            .parquet(self.path("sales_fact"))
-        )
-        return df.where(F.col(FACT_PARTITION).isin(*[_month_of(m) for m in months])).select(*FACT_COLUMNS)
+            rows = rows.where(window_dated(F.col("sale_date"), start, end))
+        return rows.select(*FACT_COLUMNS)
 
-    def write_fact_months(self, rows: DataFrame) -> None:
-        """Replace exactly the month partitions that ``rows`` has rows for, rows ordered by date.
+    def write_fact(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Replace exactly the partitions (sale date and batch) that ``rows`` has rows for.
 
-        A rebalance on the month lets adaptive execution split a heavy month
-        over several tasks and merge light ones, so files stay near the
-        target size whatever the skew between months.
+        ``batch`` names what writes the rows, unless they say so themselves. A
+        rebalance on the date lets adaptive execution split a heavy date over
+        several tasks and merge light ones, whatever the skew between dates.
         """
+        if batch is not None:
+            rows = rows.withColumn(FACT_BATCH, F.lit(batch))
         (
-            rows.select(*FACT_COLUMNS)
-            .withColumn(FACT_PARTITION, F.trunc(F.col("sale_date"), "month"))
-            .hint("rebalance", FACT_PARTITION)
-            .sortWithinPartitions(FACT_PARTITION, "sale_date")
+            rows.hint("rebalance", "sale_date")
+            .sortWithinPartitions(*FACT_PARTITIONS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(FACT_PARTITION)
+            .partitionBy(*FACT_PARTITIONS)
             .parquet(self.path("sales_fact"))
         )
 
-    def empty_fact_months(self, months: list) -> None:
-        """Leave the given month partitions with no rows (``None`` is the undated partition).
+    def replace_fact_window(self, rows: DataFrame, start, end) -> None:
+        """Replace the fact's rows dated in ``[start, end]`` and its undated rows by ``rows``, in one write.
 
-        Each partition is overwritten with a zero-row file, which is how Spark
-        replaces a partition by nothing.
+        Files of other dates are never touched. Spark replaces only partitions
+        that get rows, so each stored partition of the window gets one marker
+        row, which readers skip.
         """
-        empty = self.spark.createDataFrame([], _FACT_DATA_SCHEMA)
-        for m in months:
-            value = "__HIVE_DEFAULT_PARTITION__" if m is None else as_date(m).isoformat()
-            empty.write.mode("overwrite").parquet(f"{self.path('sales_fact')}/{FACT_PARTITION}={value}")
-
-    def fact_months(self, start, end) -> list:
-        """Stored month partitions that can hold dates of ``[start, end]``, plus the undated one if present.
-
-        Only partition values are read; at most one row per month comes back.
-        """
-        df = (
-            self.spark.read.schema(_FACT_READ_SCHEMA)
-            .option("basePath", self.path("sales_fact"))
-            .parquet(self.path("sales_fact"))
-        )
-        month = F.col(FACT_PARTITION)
-        keep = month.between(F.lit(_month_of(start)), F.lit(_month_of(end))) | month.isNull()
-        return [r[0] for r in df.where(keep).select(FACT_PARTITION).distinct().collect()]
+        stored = self.fact_by_batch().where(window_or_undated(F.col("sale_date"), start, end))
+        markers = stored.select(*FACT_PARTITIONS).distinct().withColumn(NO_SALES, F.lit(True)).checkpoint(eager=True)
+        loaded = rows.select(*FACT_COLUMNS).withColumn(FACT_BATCH, F.lit(LOAD))
+        self.write_fact(loaded.unionByName(markers, allowMissingColumns=True))
 
     # -- check log: append-only ------------------------------------------------------
     def check_log(self) -> DataFrame:
@@ -346,7 +309,7 @@ class Warehouse:
             df.write.mode("overwrite").parquet(self.path(f"dim_{kind}"))
             ids.append(self.dimension(kind).select(F.lit(f"dim_{kind}").alias("t"), F.col("id").alias("i")))
         if fact is not None:
-            self.write_fact_months(fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
+            self.write_fact(fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]), LOAD)
             ids.append(self.fact().select(F.lit("sales_fact").alias("t"), F.col("id").alias("i")))
         if check_log is not None:
             check_log.select(*[F.col(f.name).cast(f.dataType) for f in CHECK_LOG_SCHEMA.fields]).write.mode(
@@ -362,4 +325,3 @@ class Warehouse:
             marks = {r[0]: int(r[1] or 0) for r in union.groupBy("t").agg(F.max("i")).collect()}
         self.advance_high_waters(marks)
         self.create_tables()
-

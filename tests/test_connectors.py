@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.schemas import FACT_SCHEMA
@@ -45,6 +46,21 @@ def test_stage_keeps_ids_and_publish_renumbers_window(spark):
     assert min(r["id"] for r in again) > max(r["id"] for r in served)
 
 
+def test_serving_ids_are_not_reused_after_an_empty_publish(spark):
+    s = store(spark)
+    mart = fact_rows(spark)
+    first = {r["id"] for r in replicate_mart(s, mart, "2025-10-01", "2026-03-31").collect()}
+    assert replicate_mart(s, mart.limit(0), "2025-10-01", "2026-03-31").count() == 0
+    second = {r["id"] for r in replicate_mart(s, mart, "2025-10-01", "2026-03-31").collect()}
+    assert len(second) == len(first) and not first & second
+
+
+def test_failed_connection_is_not_a_missing_table(spark):
+    s = JdbcStore(spark, "jdbc:derby:memory:absent", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    with pytest.raises(Exception, match="absent"):
+        s.table_exists("mart_serving")
+
+
 def test_empty_extract_empties_staging(spark):
     s = store(spark)
     stage_mart(s, fact_rows(spark))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.windows import rolling_window
 from martwright.plans import jobs, queries
-from martwright.sources.warehouse import DIMENSIONS
+from martwright.schemas import FACT_SCHEMA
+from martwright.sources.warehouse import DIMENSIONS, Warehouse
 
 
 def test_load_mart_on_given_tables(spark, data_dir):
@@ -93,3 +94,16 @@ def test_backfill_equals_one_load_over_the_covered_span(spark, data_dir, tables)
                 members[r[key]] = r["id"]
         for r in new:
             assert r[id_col] == members.get(r[label]), (kind, r[label], r[id_col])
+
+
+def test_load_leaves_files_of_other_dates_alone(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    wh.create_tables()
+    days = [dt.date(2026, 1, 31), dt.date(2026, 2, 1), dt.date(2026, 2, 2), None]
+    rows = [{"id": i, "sale_date": day} for i, day in enumerate(days)]
+    wh.write_fact(spark.createDataFrame(rows, FACT_SCHEMA), "load")
+    kept = wh.fact().where(F.col("sale_date") == days[0]).select("id", "sale_date", F.input_file_name())
+    before = kept.collect()
+    wh.replace_fact_window(spark.createDataFrame([{"id": 9, "sale_date": days[1]}], FACT_SCHEMA), days[1], days[2])
+    assert {(r["id"], r["sale_date"]) for r in wh.fact().collect()} == {(0, days[0]), (9, days[1])}
+    assert kept.collect() == before
