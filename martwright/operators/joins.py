@@ -1,23 +1,19 @@
 """Lookup joins against dimension tables, with the join strategy chosen by size.
 
-Each natural key resolves to one id (the smallest, should a key be held
-twice), so a left join to it keeps every row of the big side exactly once.  Small dimensions are broadcast, which keeps
-the join inside the scan's stage; the broadcast happens only after measuring
-the dimension (its members and the bytes of their keys, one small aggregate)
-against a byte bound.  A dimension over the bound is joined by shuffling on
-the key, and then:
-
-* rows whose label is NULL never match, so they bypass the join entirely
-  instead of all landing in the one task that owns the NULL key;
-* labels heavy enough to overload a task (one buyer may hold a third of all
-  sales) are found from a sample, and their rows are joined against just the
-  matching dimension rows, broadcast; the sample threshold bounds how many
-  such labels there can be, so that broadcast has a proven size.
+Each key resolves to one member, so a left join to it keeps every row of the
+big side exactly once. Small dimensions are broadcast, which keeps the join
+inside the scan's stage; the broadcast happens only after measuring the
+dimension (its members and the bytes of their keys, one small aggregate)
+against a byte bound. A dimension over the bound is joined by one shuffle on
+the key. Rows with a NULL key, and rows with a key heavy enough to overload a
+task (one buyer may hold a third of all sales), are spread over all tasks by a
+salt. Members with a heavy key are repeated once per salt; a sample finds them,
+and its threshold bounds how many there can be.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A dimension whose estimated size is at most this many bytes is broadcast.
@@ -54,41 +50,34 @@ def lookup_join(
         .agg(F.min(F.col("id").cast("bigint")).alias(id_col))
     )
     size = dim_bytes if dim_bytes is not None else measure({"dim": (dim, dim_key)})["dim"]
-    if size <= max_broadcast_bytes:
-        return rows.join(F.broadcast(lookup), F.col(label_col) == F.col("_lookup_key"), "left").drop("_lookup_key")
-    return _shuffled_lookup(rows, lookup, label_col, id_col)
+    return member_join(rows, lookup, F.col(label_col), "_lookup_key", size <= max_broadcast_bytes)
 
 
-def _shuffled_lookup(rows: DataFrame, lookup: DataFrame, label_col: str, id_col: str) -> DataFrame:
-    label = F.col(label_col)
-    sample = rows.select(label_col).where(label.isNotNull()).sample(fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
-    sampled = sample.count()
-    hot = []
-    if sampled:
-        min_count = max(2, int(sampled * HOT_SHARE))
-        hot = [
-            r[0]
-            for r in sample.groupBy(label_col).count().where(F.col("count") >= min_count).select(label_col).collect()
-        ]
-    is_hot = label.isin(*hot) if hot else F.lit(False)
-    nulls = rows.where(label.isNull()).withColumn(id_col, F.lit(None).cast("bigint"))
-    cold = (
-        rows.where(label.isNotNull() & ~is_hot)
-        .join(lookup, label == F.col("_lookup_key"), "left")
-        .drop("_lookup_key")
-    )
-    parts = [nulls, cold]
-    if hot:
-        hot_lookup = lookup.where(F.col("_lookup_key").isin(*hot))
-        parts.append(
-            rows.where(is_hot)
-            .join(F.broadcast(hot_lookup), label == F.col("_lookup_key"), "left")
-            .drop("_lookup_key")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def member_join(rows: DataFrame, members: DataFrame, on: Column, key: str, small: bool) -> DataFrame:
+    """Left-join ``rows`` to ``members`` where ``on`` equals their unique column ``key``, which is dropped.
+
+    ``small`` says that the members are known to fit a broadcast.
+    """
+    if small:
+        return rows.join(F.broadcast(members), on == F.col(key), "left").drop(key)
+    keyed = rows.withColumn("_on", on)
+    hot = _hot_keys(keyed.select("_on"))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = F.col("_on").isNull() | F.col("_on").isin(*hot)
+    salted = keyed.withColumn("_salt", F.when(heavy, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).otherwise(0).cast("int"))
+    copies = F.when(F.col(key).isin(*hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    spread = members.withColumn("_member_salt", F.explode(copies))
+    joined = salted.join(spread, (F.col("_on") == F.col(key)) & (F.col("_salt") == F.col("_member_salt")), "left")
+    return joined.drop("_on", "_salt", "_member_salt", key)
+
+
+def _hot_keys(keys: DataFrame) -> list:
+    """Keys of the one-column ``keys`` that hold at least HOT_SHARE of a sample of its rows."""
+    sample = keys.where(F.col("_on").isNotNull()).sample(fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    # The first row of a rollup is the total; no more than 1 / HOT_SHARE keys can reach the share.
+    counts = sample.rollup("_on").count().orderBy(F.desc("count"), F.col("_on").asc_nulls_first()).limit(int(1 / HOT_SHARE) + 1).collect()
+    total = counts[0]["count"] if counts else 0
+    return [r["_on"] for r in counts[1:] if r["count"] >= max(2, total * HOT_SHARE)]
 
 
 def measure(dims: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:

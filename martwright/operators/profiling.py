@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.cleaning import RULES, UNKNOWN_PRODUCT, blank_date, with_cleaned
 from martwright.functions.text import space_trim
 from martwright.functions.windows import window_dated, window_or_undated
-from martwright.operators.joins import DEFAULT_BROADCAST_BYTES, measure
+from martwright.operators.joins import DEFAULT_BROADCAST_BYTES, measure, member_join
 from martwright.operators.quality import CHECK_TYPES
 from martwright.sources.warehouse import DIMENSIONS
 
@@ -230,10 +230,9 @@ def fact_key_integrity(mart: DataFrame, dims: dict[str, DataFrame], max_broadcas
         by_id = by_id.withColumn(f"_{kind}_found", F.lit(True))
         names = dim.where(F.col(key).isNotNull()).select(F.col(key).alias(f"_{kind}_name")).distinct()
         names = names.withColumn(f"_{kind}_named", F.lit(True))
-        if sizes[kind] <= max_broadcast_bytes:
-            by_id, names = F.broadcast(by_id), F.broadcast(names)
-        rows = rows.join(by_id, F.col(id_col) == F.col(f"_{kind}_id"), "left")
-        rows = rows.join(names, F.col(id_col).isNull() & (F.col(label) == F.col(f"_{kind}_name")), "left")
+        small = sizes[kind] <= max_broadcast_bytes
+        rows = member_join(rows, by_id, F.col(id_col), f"_{kind}_id", small)
+        rows = member_join(rows, names, F.when(F.col(id_col).isNull(), F.col(label)), f"_{kind}_name", small)
         keyed = F.col(id_col).isNotNull()
         found = F.col(f"_{kind}_found").isNotNull()
         sums += [

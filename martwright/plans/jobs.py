@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.cleaning import RULES, bad_columns, with_cleaned
-from martwright.functions.windows import as_date, rolling_window, window_dated, window_or_undated
+from martwright.functions.cleaning import RULES, bad_columns, blank_date, with_cleaned
+from martwright.functions.windows import DEFAULT_LOOKBACK_DAYS, as_date, rolling_window, window_dated, window_or_undated
 from martwright.operators.dimensions import all_candidates, number_new_members
 from martwright.operators.fact import build_fact
 from martwright.operators.keys import number_rows
@@ -228,6 +228,34 @@ def nightly_load(
     return run_quality_checks(wh, run_ts=run_ts, table_name=table_name, window=window)
 
 
+def recover_missed_sales(wh: Warehouse, landing: DataFrame, reload_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Add good sales that landed more than ``reload_days`` after their date to the fact; return the fact.
+
+    No daily load reaches so far back. Nothing stored is changed. What was
+    recovered is remembered per landed row, so a rerun adds nothing and a later
+    run adds what has landed since. A run that stopped is completed by the next
+    one, which replaces its rows.
+    """
+    wh.create_tables()
+    done = wh.high_water("recoveries")
+    sale, landed = F.col("sale_date"), F.to_date("landed_at")
+    late = sale.isNotNull() & (sale != blank_date()) & (F.datediff(landed, sale) > reload_days)
+    missed = cleaned_landing(landing).where(~F.col("_bad") & late).groupBy(*RULES, "batch_id", "landed_at").agg(F.count("*").alias("copies"))
+    fresh = wh.not_yet_recovered(missed, done).checkpoint()
+    first, last = fresh.agg(F.min("sale_date"), F.max("sale_date")).first()
+    if first is None:
+        return wh.fact()
+    rows = fresh.select(*RULES, F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*RULES)
+    add_dimension_members(wh, rows, first, last)
+    numbered = number_rows(rows, wh.high_water("sales_fact"), id_col="_fact_id")
+    built = build_fact(numbered.rows, {kind: wh.dimension(kind) for kind in DIMENSIONS}, None, None, keep_cols=["_fact_id"])
+    wh.advance_high_water("sales_fact", numbered.last_id)
+    wh.write_fact(built.withColumnRenamed("_fact_id", "id").select(*FACT_COLUMNS), f"recovery-{done + 1}")
+    wh.remember_recovered(fresh, done + 1)
+    wh.advance_high_water("recoveries", done + 1)
+    return wh.fact()
+
+
 def backfill_mart(wh: Warehouse, landing: DataFrame, as_of_dates: list) -> DataFrame:
     """Run the structured and mart loads for each date in order, each on the state the last one left.
 
@@ -259,6 +287,7 @@ __all__ = [
     "load_structured",
     "nightly_load",
     "quarantined",
+    "recover_missed_sales",
     "run_quality_checks",
     "structured_rows",
     "window_dated",

@@ -26,6 +26,7 @@ from martwright.operators import dimensions as D
 from martwright.operators import profiling as P
 from martwright.operators import quality as Q
 from martwright.operators import reports as R
+from martwright.operators import sales as S
 from martwright.operators.fact import build_fact as build_fact_rows
 from martwright.operators.fact import mart_view as register_mart_view
 from martwright.operators.keys import number_rows
@@ -59,9 +60,9 @@ CHECK_MONTHS = (dt.date(2024, 1, 1), dt.date(2026, 6, 1))
 # -- inputs -----------------------------------------------------------------------------
 
 
-def landing(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+def landing(spark: SparkSession, folder: str, spread: bool = False, delivery: str = "sales_landing") -> DataFrame:
     """The landed sales; ``spread`` balances a whole-table cleaning pass over all cores."""
-    rows = read_landing(spark, f"{folder.rstrip('/')}/sales_landing.parquet")
+    rows = read_landing(spark, f"{folder.rstrip('/')}/{delivery}.parquet")
     return spread_for_cpu(rows) if spread else rows
 
 
@@ -78,18 +79,18 @@ def check_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dq_check_log")
 
 
-def structured(spark: SparkSession, folder: str, as_of=LOAD_AS_OF) -> DataFrame:
+def structured(spark: SparkSession, folder: str, as_of=LOAD_AS_OF, delivery: str = "sales_landing") -> DataFrame:
     """The rows a structured load for ``as_of`` keeps, computed without writing anything."""
     start, end = rolling_window(as_of)
-    cleaned = C.with_cleaned(landing(spark, folder, spread=True).select(*C.RULES))
+    cleaned = C.with_cleaned(landing(spark, folder, True, delivery).select(*C.RULES))
     return jobs.structured_rows(cleaned, start, end)
 
 
-def seeded_warehouse(spark: SparkSession, folder: str, fact: bool = True, log: bool = True) -> Warehouse:
+def seeded_warehouse(spark: SparkSession, folder: str, fact: bool = True, log: bool = True, customers: str = "dm_customer") -> Warehouse:
     """A new warehouse holding copies of the given dimensions, fact and check log."""
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
     wh.seed(
-        dimensions=given_dimensions(spark, folder),
+        dimensions=given_dimensions(spark, folder) | {"customer": read_table(spark, folder, customers)},
         fact=mart_history(spark, folder) if fact else None,
         check_log=check_log(spark, folder) if log else None,
     )
@@ -301,6 +302,26 @@ def rerun_after_stop(spark, folder):
     return again.fact()
 
 
+def load_mart_skewed_customers(spark, folder):
+    """The fact after a nightly load against the full customer register."""
+    wh = seeded_warehouse(spark, folder, customers="dm_customer_register")
+    jobs.nightly_load(wh, landing(spark, folder), LOAD_AS_OF, LOG_RUN_TS)
+    return wh.fact()
+
+
+def reload_corrected_landing(spark, folder):
+    """The fact after a nightly load and a second one of the same day from the corrected delivery."""
+    wh = seeded_warehouse(spark, folder)
+    for delivery in ("sales_landing", "sales_relanding"):
+        jobs.nightly_load(wh, landing(spark, folder, delivery=delivery), LOAD_AS_OF, LOG_RUN_TS)
+    return wh.fact()
+
+
+def recover_missed_sales(spark, folder):
+    """The fact after adding the sales that landed too late for any daily load."""
+    return jobs.recover_missed_sales(seeded_warehouse(spark, folder, log=False), landing(spark, folder))
+
+
 def backfill_mart_windows(spark, folder):
     """The fact after loading six month ends in order, each on the previous run's state."""
     wh = seeded_warehouse(spark, folder, log=False)
@@ -447,6 +468,34 @@ def check_run_summary(spark, folder):
     return P.check_run_summary(check_log(spark, folder))
 
 
+# -- sales reports ---------------------------------------------------------------------------
+
+
+def sales_summary(spark, folder):
+    return S.sales_summary(mart_history(spark, folder))
+
+
+def top_products(spark, folder):
+    return S.top_products(mart_history(spark, folder))
+
+
+def customer_retention(spark, folder):
+    return S.customer_retention(mart_history(spark, folder))
+
+
+def corrected_sales(spark, folder):
+    """What the second delivery changed about the sales of the nightly window."""
+    return S.corrected_sales(structured(spark, folder), structured(spark, folder, delivery="sales_relanding"))
+
+
+def split_members(spark, folder):
+    """Members written in several ways, after the nightly load's modelling step."""
+    wh = seeded_warehouse(spark, folder, log=False)
+    jobs.load_structured(wh, landing(spark, folder), LOAD_AS_OF)
+    fact = jobs.load_mart(wh, LOAD_AS_OF)
+    return S.split_members({kind: wh.dimension(kind) for kind in DIMENSIONS}, fact)
+
+
 # -- replication ----------------------------------------------------------------------------
 
 

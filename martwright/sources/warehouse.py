@@ -10,6 +10,7 @@ Layout (each entry is a folder of Parquet files):
 ``dim_<kind>``         insert-only dimensions, appended
 ``sales_fact``         the fact, one partition per sale date (NULL dates in the
                        default partition) and, below it, per load or stream batch
+``recovered_sales``    sales added after no daily load could reach them, per recovery
 ``check_log``          data-quality results, appended
 ``_high_water``        append-only record of the largest id handed out per table
 
@@ -243,6 +244,19 @@ class Warehouse:
         loaded = rows.select(*FACT_COLUMNS).withColumn(FACT_BATCH, F.lit(LOAD))
         self.write_fact(loaded.unionByName(markers, allowMissingColumns=True))
 
+    # -- recovered sales: one folder per run -------------------------------------------
+    def not_yet_recovered(self, missed: DataFrame, runs: int) -> DataFrame:
+        """Those of the ``missed`` sales (``copies`` of each) that the first ``runs`` recoveries did not add."""
+        if not runs:
+            return missed
+        keys = [c for c in missed.columns if c != "copies"]
+        known = self.spark.read.schema(missed.schema).parquet(*[self.path(f"recovered_sales/{i}") for i in range(1, runs + 1)])
+        both = missed.unionByName(known.withColumn("copies", -F.col("copies")))
+        return both.groupBy(*keys).agg(F.sum("copies").alias("copies")).where("copies > 0")
+
+    def remember_recovered(self, sales: DataFrame, run: int) -> None:
+        sales.write.mode("overwrite").parquet(self.path(f"recovered_sales/{run}"))
+
     # -- check log: append-only ------------------------------------------------------
     def check_log(self) -> DataFrame:
         return self._read("check_log", CHECK_LOG_SCHEMA)

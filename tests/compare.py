@@ -11,10 +11,12 @@ import duckdb
 
 TABLES = [
     "sales_landing",
+    "sales_relanding",
     "mart_history",
     "dm_product",
     "dm_category",
     "dm_customer",
+    "dm_customer_register",
     "dm_region",
     "dm_status",
     "dq_check_log",

@@ -57,3 +57,15 @@ def test_lookup_join_resolves_a_repeated_key_to_its_smallest_id(spark):
     for bound in (0, 1 << 20):  # the shuffled and the broadcast path
         got = sorted(tuple(r) for r in lookup_join(rows, dim, "label", "name", "k", max_broadcast_bytes=bound).collect())
         assert got == [(1, "a", 3), (2, "b", 9), (3, None, None), (4, "z", None), (5, "a", 3)], bound
+
+
+def test_large_dimensions_are_joined_over_one_scan(spark, tmp_path):
+    spark.range(3000).selectExpr("IF(id % 3 = 0, 'hot', 'k' || id % 90) AS a", "IF(id % 4 = 0, NULL, 'k' || id % 7) AS b").write.parquet(f"{tmp_path}/rows")
+    dim = spark.range(60).selectExpr("id", "IF(id = 50, 'hot', 'k' || id) AS name")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+
+    def joined(bound):
+        return lookup_join(lookup_join(rows, dim, "a", "name", "a_id", bound), dim, "b", "name", "b_id", bound)
+
+    assert sorted(map(str, joined(0).collect())) == sorted(map(str, joined(1 << 20).collect()))
+    assert joined(0)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
