@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Costs in tenths: what calling the block boilerplate (positive) or content (negative) costs.
-BASE, SHORT, LONG, LINKS, INSIDE_MAIN, INSIDE_EXTRA, HIDDEN = 5, -3, 15, -35, 40, -90, -1000
+BASE, SHORT, LONG, LINKS, INSIDE_MAIN, INSIDE_EXTRA, INSIDE_UNSURE, HIDDEN = 5, -3, 15, -35, 40, -90, -45, -1000
 # Smoothness edges in tenths: between neighbours, and between a block and its container.
 NEIGHBOURS, CONTAINER = 6, 4
 
@@ -28,7 +28,7 @@ BLOCK_TAGS = frozenset(
     "head header hgroup hr html legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("hr".split())
-DROPPED_TAGS = "script style noscript template textarea svg iframe object canvas audio video math title".split()
+DROPPED_TAGS = "script style noscript template textarea svg iframe object canvas audio video annotation annotation-xml title".split()
 EXTRA_TAGS = frozenset("nav footer aside form menu select dialog search".split())
 MAIN_TAGS = frozenset(["article", "main"])
 EXTRA_WORDS = frozenset(
@@ -38,6 +38,12 @@ EXTRA_WORDS = frozenset(
     "subscribe subscription toolbar widget widgets".split()
 )
 MAIN_WORDS = frozenset("article body content entry main post story text".split())
+# Extra words that as often name a part of an article, and those that can be the topic of a section of one.
+UNSURE_WORDS = frozenset("alert disclaimer discussion notice notices".split())
+TOPIC_WORDS = UNSURE_WORDS | frozenset(
+    "ads advertisement banner consent cookie cookies copyright form navigation notification notifications privacy promotion recommended related search share sharing social subscription".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)"
@@ -54,26 +60,36 @@ _WORD = re.compile(r"[a-z]+")
 class _Container:
     """An open element: where its blocks hang, and what its ancestors and attributes say of them."""
 
-    __slots__ = ("tag", "number", "main", "extra", "hidden")
+    __slots__ = ("tag", "number", "main", "extra", "unsure", "hidden")
 
     def __init__(self, tag: str, attrs: str, number: int, parent: _Container | None):
         self.tag, self.number = tag, number
-        self.main, self.extra, self.hidden = (parent.main, parent.extra, parent.hidden) if parent else (False, False, False)
+        self.main, self.extra, self.unsure, self.hidden = (parent.main, parent.extra, parent.unsure, parent.hidden) if parent else (False, False, False, False)
         if tag in EXTRA_TAGS or tag == "header" and not self.main:
             self.extra = True
         if tag == "head":
             self.hidden = True
         if attrs and tag not in ("html", "body"):
-            said = {w for m in _ATTRIBUTE.finditer(attrs) for w in _WORD.findall((m[2] or m[3] or m[4] or "").lower())}
-            if said and not said & MAIN_WORDS and said & EXTRA_WORDS:
-                self.extra = True
-            elif "comment" in said or "comments" in said:
+            named = [(m[1].lower(), set(_WORD.findall((m[2] or m[3] or m[4] or "").lower()))) for m in _ATTRIBUTE.finditer(attrs)]
+            said = {w for _, words in named for w in words}
+            unsure = bool(said & EXTRA_WORDS) and self._unsure(tag, named, said)
+            if not said & MAIN_WORDS and said & EXTRA_WORDS:
+                self.unsure, self.extra = self.unsure or unsure and self.main, self.extra or not unsure
+            elif not unsure and ("comment" in said or "comments" in said):
                 self.extra = True
             elif said & MAIN_WORDS:
                 self.main = True
             self.hidden = self.hidden or bool(_HIDDEN.search(attrs))
         self.main = self.main or tag in MAIN_TAGS
 
+    def _unsure(self, tag: str, named: list[tuple[str, set[str]]], said: set[str]) -> bool:
+        """Whether the extra words can come from what the element's text is about: a heading's id, or one word inside an article."""
+        by_role = {w for name, words in named if name != "id" for w in words} & EXTRA_WORDS
+        if tag in HEADINGS:
+            return not by_role
+        topics = TOPIC_WORDS if not by_role and (tag == "section" or "section" in said) else UNSURE_WORDS
+        return self.main and len(said & EXTRA_WORDS) == 1 and said & EXTRA_WORDS <= topics
+
 
 def blocks(html: str) -> tuple[list[str], list[int], list[int]]:
     """Per text block in page order: its text, its score and the number of its container."""
@@ -89,7 +105,7 @@ def blocks(html: str) -> tuple[list[str], list[int], list[int]]:
         if text:
             top, words = stack[-1], text.count(" ") + 1
             score = BASE + (LONG if words >= 15 else SHORT if words < 5 else 0)
-            score += INSIDE_MAIN * top.main + INSIDE_EXTRA * top.extra + HIDDEN * top.hidden
+            score += INSIDE_MAIN * top.main + INSIDE_EXTRA * top.extra + INSIDE_UNSURE * top.unsure + HIDDEN * top.hidden
             texts.append(text)
             scores.append(score + (LINKS if 2 * linked > len(text) else 0))
             parents.append(top.number if top.tag not in ("p", "li") or len(stack) < 2 else stack[-2].number)
