@@ -22,10 +22,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat both doc_id and text are one document: the one whose other
+    columns sort first stays.
+    """
     table(spark, folder, "documents")
     gone = near_duplicates.near_duplicates(docs, percent=80).filter("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    once = docs.join(gone, "doc_id", "left_anti").groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("others"))
+    return once.select("doc_id", "text", "others.*").select(*docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
