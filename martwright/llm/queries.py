@@ -13,7 +13,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import decontamination, main_text, near_duplicates, quality, repeated_passages, sentencepiece, surrogates, token_store
+from martwright.llm import (
+    decontamination,
+    importance,
+    main_text,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    sentencepiece,
+    simhash,
+    surrogates,
+    token_alignment,
+    token_store,
+)
 from martwright.plans.workspace import checkpoint_root, new_run_folder
 
 SURROGATE_KEY = "martwright"
@@ -73,3 +85,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, table(spark, folder, "labels"))
     scored = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    byte_bpe, pieces = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokens(table(spark, folder, "documents"), byte_bpe, pieces)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the tenth drawn by it."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near fingerprints."""
+    return simhash.near_fingerprints(table(spark, folder, "documents"))
