@@ -177,6 +177,6 @@ def near_fingerprints(docs: DataFrame, size: int = 4, radius: int = 4) -> DataFr
     named = placed.groupBy("component").agg(F.min("least").alias("component_id"))
     names = placed.join(named, "component").select("print", "component_id")
     labels = classes.join(names, "print", "left").select("print", F.coalesce("component_id", "least").alias("component_id"))
-    out = known.join(labels, "print", "left")
+    out = known.join(labels.checkpoint(), "print", "left")  # read anew, so that the rows of a common text can be split
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return out.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), component.alias("component_id"))
