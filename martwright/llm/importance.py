@@ -122,8 +122,8 @@ def _features(texts: list[bytes], scanner: WordScanner, buckets: int, longest: i
 
 
 def frequent_words(docs: DataFrame) -> tuple[bytes, ...]:
-    """The most frequent words of at most SAMPLE_DOCS texts, DICTIONARY_WORDS at most."""
-    rows = docs.select("text").limit(SAMPLE_DOCS)
+    """The most frequent words of about SAMPLE_DOCS texts, DICTIONARY_WORDS at most."""
+    rows = docs.select("text").sample(min(1.0, SAMPLE_DOCS / max(1, docs.count())), seed=1)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([0-9a-z\x{80}-\x{10FFFF}]+)")))
     counted = rows.select(word.alias("word")).groupBy("word").count().filter(F.octet_length("word") <= 64)
     top = counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)

@@ -14,6 +14,7 @@ all rarer pairs meet their counts in a join.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +30,8 @@ from martwright.plans.workspace import new_run_folder
 FREQUENT_PAIRS = 1_000_000
 SLICE_CHARS = 500_000
 LARGE_GROUP = 10_000
+REMEMBERED = 300_000
+LOOSE_SPACE = re.compile(r" (?!\S)")
 
 
 def byte_symbols() -> dict[str, int]:
@@ -64,16 +67,53 @@ class TokenizerPair:
             for ends, xs in ((",|", self.bytes_a), (",;", self.bytes_b))
         )
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """The ids of both for each text; none where either does not give back the text after a space."""
-        first = [x.ids for x in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of both for each text; none where either does not give back the text after a space.
+
+        No token of either goes on over a space that a letter or sign follows. Texts
+        without other spaces are encoded word by word, and each new word once.
+        """
+        words = [t.split(" ") if t and not LOOSE_SPACE.search(" " + t) else [t] if t else [] for t in texts]
+        new = set().union(*words).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = set().union(*words)
+        new = list(new)
+        for i in range(0, len(new), 1000):
+            self._learn(new[i : i + 1000])
         out = []
-        for text, a, b in zip(texts, first, self.b.encode(texts, num_threads=1)):
-            data = b" " + text.encode("utf-8", "surrogatepass")
-            same = text and all(b"".join(map(xs.__getitem__, ids)) == data for xs, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-            out.append((a, b) if same else ([], []))
+        for own in words:
+            found = list(map(self.known.__getitem__, own))
+            found = [] if None in found else found
+            out.append(tuple(np.frombuffer(b"".join([x[k] for x in found]), "<i4") for k in (0, 1)))
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text and cut its ids after each, or one by one if that is not possible."""
+        text = " ".join(words)
+        data, ends = b" " + text.encode("utf-8", "surrogatepass"), np.cumsum([len(w.encode("utf-8", "surrogatepass")) + 1 for w in words])
+        parts = []
+        for ids, tokens, sizes in (
+            (self.a.encode(" " + text, add_special_tokens=False).ids, self.bytes_a, self.size_a),
+            (self.b.encode(text), self.bytes_b, self.size_b),
+        ):
+            ids = np.array(ids, "<i4")
+            token_ends = np.cumsum(sizes[ids])
+            cuts = np.searchsorted(token_ends, ends)
+            if b"".join(map(tokens.__getitem__, ids.tolist())) != data or (token_ends[cuts] != ends).any():
+                break
+            parts.append([x.tobytes() for x in np.split(ids, cuts[:-1] + 1)])
+        if len(parts) == 2:
+            self.known.update(zip(words, zip(*parts)))
+        elif len(words) > 1:
+            half = len(words) // 2
+            self._learn(words[:half])
+            self._learn(words[half:])
+        else:
+            self.known[words[0]] = None
+
 
 @lru_cache(1)
 def pair_of(byte_bpe: str, pieces: bytes) -> TokenizerPair:
@@ -117,7 +157,7 @@ def aligned(texts: list[str], pair: TokenizerPair) -> pd.DataFrame:
     """Per text: tokens of both, groups, links, the groups' digest and the distinct linked pairs with their numbers."""
     ids = pair.encode(texts)
     n_a, n_b = (np.array([len(x[k]) for x in ids], np.int64) for k in (0, 1))
-    a, b = (np.array([i for x in ids for i in x[k]], np.int64) for k in (0, 1))
+    a, b = (np.concatenate([np.zeros(0, np.int64), *(x[k] for x in ids)]) for k in (0, 1))
     groups, links = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
     digests, pairs, numbers = [""] * len(texts), [b""] * len(texts), [b""] * len(texts)
     full = np.flatnonzero(n_a)
@@ -132,9 +172,12 @@ def aligned(texts: list[str], pair: TokenizerPair) -> pd.DataFrame:
         np.add.at(links, owner, group_a * group_b)
 
         written = np.empty(len(a) + len(b), object)  # of each group the tokens of a, then those of b
-        ends = np.isin(np.arange(len(a)), last_a), np.isin(np.arange(len(b)), last_b)
-        written[_runs(np.cumsum(group_a + group_b) - group_a - group_b, group_a)] = pair.written_a[a + ends[0] * len(pair.size_a)]
-        written[_runs(np.cumsum(group_a + group_b) - group_b, group_b)] = pair.written_b[b + ends[1] * len(pair.size_b)]
+        ends_a, ends_b = a.copy(), b.copy()
+        ends_a[last_a] += len(pair.size_a)
+        ends_b[last_b] += len(pair.size_b)
+        after = np.cumsum(group_a + group_b)
+        written[_runs(after - group_a - group_b, group_a)] = pair.written_a[ends_a]
+        written[_runs(after - group_b, group_b)] = pair.written_b[ends_b]
         for i, part in zip(full, np.split(written, np.cumsum((n_a + n_b)[full])[:-1])):
             digests[i] = hashlib.sha256("".join(part.tolist())[:-1].encode()).hexdigest()
 

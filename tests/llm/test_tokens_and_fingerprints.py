@@ -122,7 +122,7 @@ def test_resampling_of_no_rows_and_missing_ids(spark):
 def plain_alignment(rows, pair):
     groups, counts = {}, Counter()
     for i, text in rows:
-        (a, b), = pair.encode([text or ""])
+        (a, b), = (tuple(x.tolist() for x in y) for y in pair.encode([text or ""]))
         ends = [np.cumsum([0, *(len(size[t]) for t in ids)]).tolist() for size, ids in ((pair.bytes_a, a), (pair.bytes_b, b))]
         cuts = sorted(set(ends[0]) & set(ends[1]))
         groups[i] = [tuple(ids[e.index(x) : e.index(y)] for e, ids in zip(ends, (a, b))) for x, y in zip(cuts, cuts[1:])]
