@@ -9,10 +9,15 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from tokenizers import Tokenizer
 
 REMEMBERED = 1_000_000
 AT_ONCE = 10_000
+TOGETHER = 200
+
+#: Case, white space, punctuation and numbers around words: shows whether a tokenizer can go word by word.
+_PROBE = "Ab aB ab. AB, c3 d.\n\tE  f,, it's IT'S\nx . y İ. ß, \u00a0z"
 
 
 def at_spaces(text: str) -> list[str]:
@@ -22,7 +27,7 @@ def at_spaces(text: str) -> list[str]:
 
 def in_parts(chunk: str) -> tuple[str, ...]:
     """The chunk in parts that are encoded alike by themselves, for tokenizers that ignore case and never join letters with punctuation."""
-    if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha():
+    if chunk[-1:] in (".", ",") and chunk[-2:-1].isascii() and chunk[-2:-1].isalpha():
         return (*in_parts(chunk[:-1]), chunk[-1])
     return (chunk.lower() if chunk.isascii() and chunk.isalpha() else chunk,)
 
@@ -31,6 +36,18 @@ def whole(chunk: str) -> tuple[str, ...]:
     return (chunk,)
 
 
+def encoded_apart(tokenizer: Tokenizer, words: list[str], pack: Callable[[list[int]], bytes], width: int) -> list[bytes]:
+    """Packed ids of each word, for tokenizers that drop line feeds: many words are encoded as one text and cut by offset."""
+    groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+    out = []
+    for group, found in zip(groups, tokenizer.encode_batch(["\n".join(g) for g in groups], add_special_tokens=False)):
+        starts = np.cumsum([0, *(len(w) + 1 for w in group)])
+        cuts = (np.searchsorted(np.array([o[0] for o in found.offsets]), starts) * width).tolist()
+        ids = pack(found.ids)
+        out += [ids[i:j] for i, j in zip(cuts, cuts[1:])]
+    return out
+
+
 class ChunkEncoder:
     """Turns texts into packed little-endian ids of ``width`` bytes each."""
 
@@ -40,7 +57,8 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer) if isinstance(tokenizer, str) else tokenizer
         self.parts = parts
         self.cut, self.type = cut, {2: "H", 4: "I"}[width]
-        self.known: dict[str, bytes] = {}
+        self.width, self.known = width, {}
+        self.apart = parts is in_parts and self._goes_by_word()
 
     @classmethod
     def shared(cls, tokenizer: str, width: int) -> ChunkEncoder:
@@ -50,8 +68,19 @@ class ChunkEncoder:
             cls._made = {key: cls(tokenizer, width)}
         return cls._made[key]
 
+    def _goes_by_word(self) -> bool:
+        """Whether the tokenizer gives words the same ids by themselves as within a text."""
+        chunks = [p for c in self.cut(_PROBE) if c for p in self.parts(c)]
+        alone = encoded_apart(self.tokenizer, chunks, self._packed, self.width)
+        return b"".join(alone) == self._packed(self.tokenizer.encode(_PROBE, add_special_tokens=False).ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.type, ids).tobytes()
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         texts = list(texts)
+        if self.parts is in_parts and not self.apart:  # whole texts, for tokenizers that see more than words
+            return [self._packed(self.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
         out: list[bytes] = []
         for i in range(0, len(texts), 200):
             chunks = [self.cut(t) for t in texts[i : i + 200]]
@@ -69,4 +98,6 @@ class ChunkEncoder:
     def _encode_new(self, chunks: list[str]) -> dict[str, bytes]:
         if len(chunks) > AT_ONCE:  # encodings take far more memory than the ids kept of them
             return {c: ids for i in range(0, len(chunks), AT_ONCE) for c, ids in self._encode_new(chunks[i : i + AT_ONCE]).items()}
-        return {c: array(self.type, e.ids).tobytes() for c, e in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False))}
+        if self.apart:
+            return dict(zip(chunks, encoded_apart(self.tokenizer, chunks, self._packed, self.width)))
+        return {c: self._packed(e.ids) for c, e in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False))}

@@ -66,17 +66,15 @@ def test_simhash_components_equal_all_pairs(docs, rows, monkeypatch, largest):
 
 def test_tree_links_connect_dense_and_sparse_fingerprints():
     pick = np.random.default_rng(1)
-    prints = np.repeat(pick.integers(0, 2**64, 30, dtype=np.uint64), 60)
+    prints = np.repeat(pick.integers(0, 2**64, 20, dtype=np.uint64), 30)
     for _ in range(5):
         prints = prints ^ (np.uint64(1) << pick.integers(0, 64, len(prints), dtype=np.uint64))
     prints = np.unique(prints)
     a, b = simhash.links(prints, np.zeros(len(prints), int), 4)
     near = np.bitwise_count(prints[:, None] ^ prints) <= 4
-    reached = np.eye(len(prints), dtype=bool)
-    reached[a, b] = reached[b, a] = True
-    for _ in range(12):
-        near, reached = near @ near, reached @ reached
-    assert (near == reached).all() and len(a) < len(prints)
+    ids, linked = range(len(prints)), set(zip(a.tolist(), b.tolist()))
+    assert all(near[x, y] for x, y in linked) and len(linked) < len(prints)
+    assert components(ids, lambda x, y: near[x, y]) == components(ids, lambda x, y: (x, y) in linked or (y, x) in linked)
 
 
 def test_fingerprints_of_no_rows_repeated_ids_and_missing_ids(spark):
