@@ -21,6 +21,7 @@ from martwright.operators.dimensions import all_candidates, number_new_members
 from martwright.operators.fact import build_fact
 from martwright.operators.keys import number_rows
 from martwright.operators.quality import DEFAULT_TABLE_NAME, run_checks
+from martwright.operators.sales import monthly_totals, sales_by_buyer
 from martwright.schemas import FACT_COLUMNS
 from martwright.sources.landing import spread_for_cpu
 from martwright.sources.warehouse import DIMENSIONS, LOADED, OUTCOME, QUARANTINED, Warehouse
@@ -163,6 +164,30 @@ def load_mart(wh: Warehouse, as_of=None, max_broadcast_bytes: int | None = None,
     return load_fact(wh, as_of, max_broadcast_bytes, window=(start, end))
 
 
+def start_summary(wh: Warehouse) -> None:
+    """Store the monthly totals of the whole fact, once; later loads only add their changes."""
+    if not wh.has_changes("added-0"):
+        wh.write_changes(sales_by_buyer(wh.fact(), 1), "added-0")
+
+
+def load_mart_and_summary(wh: Warehouse, as_of=None, window=None) -> DataFrame:
+    """Load the mart and bring the stored monthly totals up to date; returns the totals.
+
+    Only the rows that the load removes and adds are read, not the rest of the fact.
+    What it removes is stored before the load begins, so a load that stopped is
+    completed by running it again for the same window.
+    """
+    start, end = _window(as_of, window)
+    start_summary(wh)
+    load = wh.high_water("sales_changes") + 1
+    if not wh.has_changes(f"removed-{load}"):
+        wh.write_changes(sales_by_buyer(wh.fact_in_window(start, end), -1), f"removed-{load}")
+    load_mart(wh, window=(start, end))
+    wh.write_changes(sales_by_buyer(wh.fact_in_window(start, end), 1), f"added-{load}")
+    wh.advance_high_water("sales_changes", load)
+    return monthly_totals(wh.changes(load))
+
+
 def run_quality_checks(
     wh: Warehouse,
     as_of=None,
@@ -219,7 +244,7 @@ def nightly_load(
     land_raw_sales(wh, landing)
     if until == "land":
         return None
-    load_structured(wh, wh.raw(), window=window)
+    load_structured(wh, wh.landed(), window=window)
     if until == "structured":
         return None
     load_mart(wh, window=window)
@@ -284,11 +309,13 @@ __all__ = [
     "land_raw_sales",
     "load_fact",
     "load_mart",
+    "load_mart_and_summary",
     "load_structured",
     "nightly_load",
     "quarantined",
     "recover_missed_sales",
     "run_quality_checks",
+    "start_summary",
     "structured_rows",
     "window_dated",
 ]

@@ -23,15 +23,17 @@ from martwright.functions import cleaning as C
 from martwright.functions import windows as W
 from martwright.functions.windows import rolling_window
 from martwright.operators import dimensions as D
+from martwright.operators import matching as M
 from martwright.operators import profiling as P
 from martwright.operators import quality as Q
 from martwright.operators import reports as R
+from martwright.operators import runs as T
 from martwright.operators import sales as S
 from martwright.operators.fact import build_fact as build_fact_rows
 from martwright.operators.fact import mart_view as register_mart_view
 from martwright.operators.keys import number_rows
 from martwright.plans import jobs
-from martwright.plans.workspace import new_run_folder
+from martwright.plans.workspace import checkpoint_root, new_run_folder
 from martwright.schemas import FACT_COLUMNS, STRUCTURED_SCHEMA
 from martwright.sources.csv_export import export_checks_csv as write_checks_csv
 from martwright.sources.csv_export import read_export
@@ -590,3 +592,80 @@ def verify_dimension_stability(spark, folder):
     jobs.load_mart(wh, LOAD_AS_OF)
     after = {kind: wh.dimension(kind) for kind in DIMENSIONS}
     return P.dimension_stability(before, after)
+
+
+# -- along time --------------------------------------------------------------------------------
+
+
+def good_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed sales without a bad value, cleaned, whatever their date, with their landing time."""
+    return C.with_cleaned(landing(spark, folder, True)).where(~F.col("_bad")).select(*C.RULES, "landed_at")
+
+
+def price_before_sale(spark, folder):
+    """Each mart sale with the last price of its product that had landed before that day."""
+    return T.price_before_sale(mart_history(spark, folder), good_sales(spark, folder), C.UNKNOWN_PRODUCT)
+
+
+def sale_versions(spark, folder):
+    """What each source sale id said, and from when to when."""
+    checkpoint_root(spark)
+    return T.versions(good_sales(spark, folder), "id", "landed_at", [c for c in C.RULES if c != "id"])
+
+
+def event_sessions(spark, folder):
+    """Sessions of each user, ended by 30 idle minutes."""
+    return T.event_sessions(read_table(spark, folder, "events"))
+
+
+def rows_landed_during_failures(spark, folder):
+    """How many sales landed while each quality check kept failing."""
+    checkpoint_root(spark)
+    periods = T.failure_periods(check_log(spark, folder))
+    return T.rows_during(periods, "failing_from", "failing_to", landing(spark, folder), "landed_at", "rows_landed")
+
+
+# -- what belongs together -----------------------------------------------------------------------
+
+
+def similar_members(spark, folder):
+    """Members of each dimension, all registered customers included, that are up to two typing errors apart."""
+    checkpoint_root(spark)
+    dims = given_dimensions(spark, folder) | {"customer": read_table(spark, folder, "dm_customer_register")}
+    names = None
+    for kind, (key, _, _) in DIMENSIONS.items():
+        part = dims[kind].select(F.lit(kind).alias("dimension"), F.col(key).alias("name"))
+        names = part if names is None else names.unionByName(part)
+    return M.similar_names(names, "dimension", "name")
+
+
+def bought_together(spark, folder):
+    """Product pairs that buyers often take on the same day."""
+    checkpoint_root(spark)
+    return M.bought_together(mart_history(spark, folder), C.UNKNOWN_PRODUCT)
+
+
+# -- summaries that are kept ------------------------------------------------------------------------
+
+
+def sales_summary_kept(spark, folder):
+    """Monthly totals after three loads, each of which only added its changes to them."""
+    wh = seeded_warehouse(spark, folder, log=False)
+    for delivery, as_of in (("sales_landing", CHECK_AS_OF), ("sales_landing", LOAD_AS_OF), ("sales_relanding", LOAD_AS_OF)):
+        jobs.load_structured(wh, landing(spark, folder, delivery=delivery), as_of)
+        totals = jobs.load_mart_and_summary(wh, as_of)
+    return totals
+
+
+def buyers_in_span(spark, folder):
+    """About how many different buyers each span of 1, 30 and 400 days had, from one stored summary per date."""
+    path = new_run_folder(spark, "buyers")
+    S.buyer_summaries(mart_history(spark, folder)).write.parquet(path)
+    return S.buyers_in_spans(spark.read.parquet(path), [1, 30, 400])
+
+
+def price_quantiles(spark, folder):
+    """Low, middle and high prices of each category over 1, 3 and 12 months, from one stored summary per month."""
+    path = new_run_folder(spark, "prices")
+    S.price_summaries(mart_history(spark, folder)).write.parquet(path)
+    return S.price_quantiles(spark.read.parquet(path), [1, 3, 12])

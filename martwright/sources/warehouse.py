@@ -32,6 +32,7 @@ from martwright.schemas import (
     CHECK_LOG_SCHEMA,
     FACT_COLUMNS,
     FACT_SCHEMA,
+    LANDING_SCHEMA,
     RAW_SCHEMA,
     STRUCTURED_SCHEMA,
     dimension_schema,
@@ -131,17 +132,22 @@ class Warehouse:
 
     # -- raw, structured and quarantine: replaced as a whole ------------------------
     def replace_raw(self, raw: DataFrame) -> None:
-        raw.select(*[F.col(f.name).cast("string") for f in RAW_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self.path("raw_sales")
-        )
+        """Store the raw text columns, and when and in which batch each row landed if ``raw`` says so."""
+        column = lambda f: F.col(f.name) if f.name in raw.columns else F.lit(None)
+        columns = [column(f).cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA.fields]
+        raw.select(*columns).write.mode("overwrite").parquet(self.path("raw_sales"))
 
     def create_raw_table(self) -> None:
         """Create the all-text raw table, empty, if it does not exist."""
-        self._create_if_absent("raw_sales", RAW_SCHEMA)
+        self._create_if_absent("raw_sales", LANDING_SCHEMA)
 
     def raw(self) -> DataFrame:
         return self._read("raw_sales", RAW_SCHEMA)
 
+    def landed(self) -> DataFrame:
+        """The raw table with ``batch_id`` and ``landed_at``."""
+        return self._read("raw_sales", LANDING_SCHEMA)
+
     def replace_quarantine(self, rows: DataFrame) -> None:
         """Replace the quarantine (and leave the structured table empty); ``rows`` has the raw column names."""
         raw = rows.select(
@@ -214,20 +220,20 @@ class Warehouse:
             rows = rows.where(window_dated(F.col("sale_date"), start, end))
         return rows.select(*FACT_COLUMNS)
 
-    def write_fact(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Replace exactly the partitions (sale date and batch) that ``rows`` has rows for.
+    def write_fact(self, rows: DataFrame, batch: str | None = None, whole: bool = False) -> None:
+        """Replace exactly the partitions (sale date and batch) that ``rows`` has rows for, or the ``whole`` fact.
 
-        ``batch`` names what writes the rows, unless they say so themselves. A
-        rebalance on the date lets adaptive execution split a heavy date over
-        several tasks and merge light ones, whatever the skew between dates.
+        ``batch`` names what writes the rows, unless they say so themselves. Tasks get
+        ranges of date and id: each writes few files, and a heavy date is split.
         """
         if batch is not None:
             rows = rows.withColumn(FACT_BATCH, F.lit(batch))
+        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         (
-            rows.hint("rebalance", "sale_date")
+            rows.repartitionByRange(tasks, "sale_date", "id")
             .sortWithinPartitions(*FACT_PARTITIONS)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if whole else "dynamic")
             .partitionBy(*FACT_PARTITIONS)
             .parquet(self.path("sales_fact"))
         )
@@ -244,6 +250,23 @@ class Warehouse:
         loaded = rows.select(*FACT_COLUMNS).withColumn(FACT_BATCH, F.lit(LOAD))
         self.write_fact(loaded.unionByName(markers, allowMissingColumns=True))
 
+    def fact_in_window(self, start, end) -> DataFrame:
+        """The rows that :meth:`replace_fact_window` replaces: dated in ``[start, end]`` or undated."""
+        return self.fact_by_batch().where(window_or_undated(F.col("sale_date"), start, end)).select(*FACT_COLUMNS)
+
+    # -- monthly totals, kept as the changes of each load ---------------------------------
+    def write_changes(self, changes: DataFrame, name: str) -> None:
+        changes.write.mode("overwrite").parquet(self.path(f"sales_changes/{name}"))
+
+    def has_changes(self, name: str) -> bool:
+        """Whether these changes were written to the end."""
+        return self.exists(f"sales_changes/{name}/_SUCCESS")
+
+    def changes(self, loads: int) -> DataFrame:
+        """The changes of the first ``loads`` finished loads and of the start."""
+        names = ["added-0", *[f"{side}-{i}" for i in range(1, loads + 1) for side in ("removed", "added")]]
+        return self.spark.read.parquet(*[self.path(f"sales_changes/{n}") for n in names])
+
     # -- recovered sales: one folder per run -------------------------------------------
     def not_yet_recovered(self, missed: DataFrame, runs: int) -> DataFrame:
         """Those of the ``missed`` sales (``copies`` of each) that the first ``runs`` recoveries did not add."""
@@ -323,7 +346,7 @@ class Warehouse:
             df.write.mode("overwrite").parquet(self.path(f"dim_{kind}"))
             ids.append(self.dimension(kind).select(F.lit(f"dim_{kind}").alias("t"), F.col("id").alias("i")))
         if fact is not None:
-            self.write_fact(fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]), LOAD)
+            self.write_fact(fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]), LOAD, whole=True)
             ids.append(self.fact().select(F.lit("sales_fact").alias("t"), F.col("id").alias("i")))
         if check_log is not None:
             check_log.select(*[F.col(f.name).cast(f.dataType) for f in CHECK_LOG_SCHEMA.fields]).write.mode(

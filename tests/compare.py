@@ -20,6 +20,7 @@ TABLES = [
     "dm_region",
     "dm_status",
     "dq_check_log",
+    "events",
 ]
 
 
