@@ -344,15 +344,15 @@ class Warehouse:
             key = DIMENSIONS[kind][0]
             df = df.select(F.col("id").cast("bigint"), F.col(key).cast("string"))
             df.write.mode("overwrite").parquet(self.path(f"dim_{kind}"))
-            ids.append(self.dimension(kind).select(F.lit(f"dim_{kind}").alias("t"), F.col("id").alias("i")))
+            ids.append(df.select(F.lit(f"dim_{kind}").alias("t"), F.col("id").alias("i")))
         if fact is not None:
             self.write_fact(fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]), LOAD, whole=True)
-            ids.append(self.fact().select(F.lit("sales_fact").alias("t"), F.col("id").alias("i")))
+            ids.append(fact.select(F.lit("sales_fact").alias("t"), F.col("id").cast("bigint").alias("i")))
         if check_log is not None:
             check_log.select(*[F.col(f.name).cast(f.dataType) for f in CHECK_LOG_SCHEMA.fields]).write.mode(
                 "overwrite"
             ).parquet(self.path("check_log"))
-            ids.append(self.check_log().select(F.lit("check_log").alias("t"), F.col("check_id").alias("i")))
+            ids.append(check_log.select(F.lit("check_log").alias("t"), F.col("check_id").cast("bigint").alias("i")))
         marks = {}
         if ids:
             union = ids[0]
