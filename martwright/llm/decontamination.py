@@ -35,6 +35,15 @@ UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces lb lbs pound pounds ton tons ml l liter liters litre litres "
     "gallon gallons second seconds minute minutes hour hours day days week weeks month months year years mph kph percent degrees dollar dollars euro euros cent cents".split()
 )
+# Numbers written as words; "one" and its like are articles more often than numbers.
+NUMBER_WORDS = frozenset(
+    "two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty "
+    "sixty seventy eighty ninety hundred thousand million "
+    "zwei drei vier fünf sechs sieben acht neun zehn elf zwölf zwanzig hundert tausend "
+    "deux trois quatre cinq sept huit neuf dix onze douze vingt cent mille "
+    "dos tres cuatro cinco seis siete ocho nueve diez once doce veinte cien mil "
+    "два две три четыре пять шесть семь восемь девять десять сто тысяча".split()
+)
 # Words that are no names although sentences open with them.
 COMMON = frozenset(
     "a about after all also although an and any are as at because before both but by calculate can choose compute consider could describe determine did do does during each "
@@ -77,7 +86,7 @@ class _Templates(dict):
             self[word] = 0
             return 0
         exact = code = _code(plain)
-        if not letters and any(map(str.isdigit, bare)):
+        if plain in NUMBER_WORDS or not letters and any(map(str.isdigit, bare)):
             code = NUMBER
         elif plain in UNITS:
             code = UNIT
@@ -217,9 +226,10 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 def _held(text: Column, block: Broadcast) -> Column:
     @F.pandas_udf(_MATCH)
-    def held(texts: pd.Series) -> pd.Series:
+    def held(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = Benchmark(block.value)
-        return texts.map(lambda t: [{"item_id": i, "share": s, "reworded": r} for i, s, r in index.matches(t)])
+        for texts in batches:
+            yield texts.map(lambda t: [{"item_id": i, "share": s, "reworded": r} for i, s, r in index.matches(t)])
 
     return held(text)
 
