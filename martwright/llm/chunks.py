@@ -53,11 +53,11 @@ class ChunkEncoder:
 
     _made: dict[tuple[int, int], ChunkEncoder] = {}
 
-    def __init__(self, tokenizer: str | Tokenizer, width: int, cut: Callable[[str], list[str]] = at_spaces, parts: Callable[[str], tuple[str, ...]] = in_parts):
+    def __init__(self, tokenizer: str | Tokenizer, width: int, cut: Callable[[str], list[str]] = at_spaces, parts: Callable[[str], tuple[str, ...]] = in_parts, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_str(tokenizer) if isinstance(tokenizer, str) else tokenizer
         self.parts = parts
         self.cut, self.type = cut, {2: "H", 4: "I"}[width]
-        self.width, self.known = width, {}
+        self.width, self.known, self.remembered = width, {}, remembered
         self.apart = parts is in_parts and self._goes_by_word()
 
     @classmethod
@@ -86,7 +86,7 @@ class ChunkEncoder:
             chunks = [self.cut(t) for t in texts[i : i + 200]]
             known, words = self.known, set().union(*chunks)
             new = words.difference(known)
-            if len(known) + len(new) > REMEMBERED:  # start afresh: frequent words are soon known again
+            if len(known) + len(new) > self.remembered:  # start afresh: frequent words are soon known again
                 known.clear()
                 new = words
             parts = {c: self.parts(c) if c else () for c in new}

@@ -23,6 +23,7 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 BATCH = 500
+REMEMBERED = 200_000
 
 
 def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -84,7 +85,7 @@ class Pieces:
 
     @cached_property
     def encoder(self) -> ChunkEncoder:
-        return ChunkEncoder(self.tokenizer, 4, self.cut, whole)
+        return ChunkEncoder(self.tokenizer, 4, self.cut, whole, REMEMBERED)
 
     def normalise(self, text: str) -> str:
         if self.char_map:
