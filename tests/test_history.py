@@ -132,3 +132,8 @@ def test_products_of_one_large_basket(spark):
     mart = spark.createDataFrame(rows * 2, "customer_email string, sale_date date, product_name string")
     assert [tuple(r) for r in matching.bought_together(mart, "Unknown").collect()] == [("p1", "p2", 2, 1.0, 1.0)]
     assert matching.bought_together(mart.limit(0), "Unknown").collect() == []
+
+
+def test_an_empty_mart_still_has_a_total(spark, data_dir):
+    mart = queries.mart_history(spark, os.path.join(data_dir, "sf0.001"))
+    assert [tuple(r) for r in sales.sales_summary(mart.limit(0)).collect()] == [("total", None, None, None, 0, None, 0, None, None, None)]
