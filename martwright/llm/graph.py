@@ -11,9 +11,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` holds two long columns, ``a`` and ``b``. Alternates two steps: link
     each node's larger neighbours to its smallest neighbour, then its smaller
-    ones. Edges never multiply, a hub's edges are spread over tasks, and the
-    number of rounds grows with the logarithm of the longest path. Each round is
-    checkpointed to the shared folder.
+    ones. Edges never multiply, and the number of rounds grows with the logarithm
+    of the longest path. All edges of one hub meet in one task, as two numbers
+    each, unless the join splits them. Each round is checkpointed to the shared
+    folder.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct().checkpoint()
     last = None
