@@ -48,16 +48,31 @@ def encoded_apart(tokenizer: Tokenizer, words: list[str], pack: Callable[[list[i
     return out
 
 
+def encoded_between(tokenizer: Tokenizer, chunks: list[str], separator: int, type_code: str) -> list[bytes]:
+    """Packed ids of each chunk: many are encoded as one text and cut at ``separator``, the id that only line feeds get."""
+    joined = ["\n".join(chunks[i : i + TOGETHER]) for i in range(0, len(chunks), TOGETHER)]
+    out = []
+    for found in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        ids = np.array(found.ids, type_code)
+        packed, start = ids.tobytes(), 0
+        for end in (np.flatnonzero(ids == separator) * ids.itemsize).tolist():
+            out.append(packed[start:end])
+            start = end + ids.itemsize
+        out.append(packed[start:])
+    return out
+
+
 class ChunkEncoder:
     """Turns texts into packed little-endian ids of ``width`` bytes each."""
 
     _made: dict[tuple[int, int], ChunkEncoder] = {}
 
-    def __init__(self, tokenizer: str | Tokenizer, width: int, cut: Callable[[str], list[str]] = at_spaces, parts: Callable[[str], tuple[str, ...]] = in_parts, remembered: int = REMEMBERED):
+    def __init__(self, tokenizer: str | Tokenizer, width: int, cut: Callable[[str], list[str]] = at_spaces, parts: Callable[[str], tuple[str, ...]] = in_parts, remembered: int = REMEMBERED, separator: int | None = None):
         self.tokenizer = Tokenizer.from_str(tokenizer) if isinstance(tokenizer, str) else tokenizer
-        self.parts = parts
+        self.parts, self.separator = parts, separator
         self.cut, self.type = cut, {2: "H", 4: "I"}[width]
-        self.width, self.known, self.remembered = width, {}, remembered
+        self.certain = {"": b""} if separator is None else {"": b"", "\n": self._packed([separator])}
+        self.width, self.known, self.remembered = width, dict(self.certain), remembered
         self.apart = parts is in_parts and self._goes_by_word()
 
     @classmethod
@@ -88,10 +103,14 @@ class ChunkEncoder:
             new = words.difference(known)
             if len(known) + len(new) > self.remembered:  # start afresh: frequent words are soon known again
                 known.clear()
-                new = words
-            parts = {c: self.parts(c) if c else () for c in new}
-            known.update(self._encode_new(list({p for ps in parts.values() for p in ps if p not in known})))
-            known.update({c: b"".join(map(known.__getitem__, ps)) for c, ps in parts.items()})
+                known.update(self.certain)
+                new = words.difference(known)
+            if self.parts is whole:
+                known.update(self._encode_new(list(new)))
+            else:
+                parts = {c: self.parts(c) for c in new}
+                known.update(self._encode_new(list({p for ps in parts.values() for p in ps if p not in known})))
+                known.update({c: b"".join(map(known.__getitem__, ps)) for c, ps in parts.items()})
             out += [b"".join(map(known.__getitem__, cs)) for cs in chunks]
         return out
 
@@ -100,4 +119,6 @@ class ChunkEncoder:
             return {c: ids for i in range(0, len(chunks), AT_ONCE) for c, ids in self._encode_new(chunks[i : i + AT_ONCE]).items()}
         if self.apart:
             return dict(zip(chunks, encoded_apart(self.tokenizer, chunks, self._packed, self.width)))
+        if self.separator is not None:
+            return dict(zip(chunks, encoded_between(self.tokenizer, chunks, self.separator, self.type)))
         return {c: self._packed(e.ids) for c, e in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False))}

@@ -85,7 +85,9 @@ class Pieces:
 
     @cached_property
     def encoder(self) -> ChunkEncoder:
-        return ChunkEncoder(self.tokenizer, 4, self.cut, whole, REMEMBERED)
+        line_feed = next((i for i, p in enumerate(self.pieces) if p[2] == BYTE and p[0] == "<0x0A>"), None)
+        alone = self.kind == BPE and self.byte_fallback and self.cut_at_lines
+        return ChunkEncoder(self.tokenizer, 4, self.cut, whole, REMEMBERED, line_feed if alone else None)
 
     def normalise(self, text: str) -> str:
         if self.char_map:
