@@ -20,6 +20,7 @@ from martwright.functions.windows import DEFAULT_LOOKBACK_DAYS, as_date, rolling
 from martwright.operators.dimensions import all_candidates, number_new_members
 from martwright.operators.fact import build_fact
 from martwright.operators.keys import number_rows
+from martwright.operators.members import active_customers, expired_members, leading_members, unified, without_customers
 from martwright.operators.quality import DEFAULT_TABLE_NAME, run_checks
 from martwright.operators.sales import monthly_totals, sales_by_buyer
 from martwright.schemas import FACT_COLUMNS
@@ -253,6 +254,69 @@ def nightly_load(
     return run_quality_checks(wh, run_ts=run_ts, table_name=table_name, window=window)
 
 
+def undoable_load(wh: Warehouse, landing: DataFrame, as_of=None, run_ts: dt.datetime | None = None, window=None) -> int:
+    """Run :func:`nightly_load` after copying what it will replace; returns the number to undo it by.
+
+    A load that stopped is completed by running it again for the same window;
+    the copies stay those from before its first attempt.
+    """
+    wh.create_tables()
+    wh.create_raw_table()
+    start, end = map(as_date, _window(as_of, window))
+    load = wh.high_water("undoable_loads") + 1
+    if not wh.has_state(load):
+        wh.keep_state(load, start, end)
+    nightly_load(wh, landing, run_ts=run_ts, window=(start, end))
+    wh.advance_high_water("undoable_loads", load)
+    return load
+
+
+def undo_load(wh: Warehouse, load: int) -> DataFrame:
+    """Take back a load of :func:`undoable_load`; returns the whole fact, as it was before.
+
+    The check log keeps all its rows. Later loads must be undone first. A load
+    that is undone already stays so, and an undoing that stopped is completed
+    by running it again.
+    """
+    wh.create_tables()
+    undone = lambda number: wh.high_water(f"undone_load_{number}") > 0
+    if not wh.has_state(load):
+        raise ValueError(f"load {load} left no copies to undo it by")
+    if undone(load):
+        return wh.fact()
+    if later := [n for n in range(load + 1, wh.high_water("undoable_loads") + 1) if not undone(n)]:
+        raise ValueError(f"undo the later loads {later} first")
+    wh.restore_state(load)
+    wh.advance_high_water(f"undone_load_{load}", 1)
+    return wh.fact()
+
+
+def unify_members(wh: Warehouse) -> DataFrame:
+    """Give all sales whose labels are alike one name and one key; returns the whole fact.
+
+    Dimensions are only read. A run that stopped is completed by running it again.
+    """
+    wh.create_tables()
+    leads = leading_members({kind: wh.dimension(kind) for kind in DIMENSIONS}, wh.fact()).checkpoint()
+    wh.change_fact(unified(wh.fact_by_batch(), leads))
+    return wh.fact()
+
+
+def expire_customers(wh: Warehouse, as_of) -> DataFrame:
+    """Remove customers without a sale since the load window's start from fact and dimension; returns the whole fact.
+
+    Their sales stay. Members leave the dimension last, so a run that stopped is
+    completed by running it again.
+    """
+    wh.create_tables()
+    active = active_customers(wh.fact(), as_date(rolling_window(as_of)[0])).checkpoint()
+    customers = wh.dimension("customer")
+    expired = expired_members(customers, active).checkpoint()
+    wh.change_fact(without_customers(wh.fact_by_batch(), active, expired))
+    wh.replace_dimension("customer", customers.join(expired, "id", "left_anti"))
+    return wh.fact()
+
+
 def recover_missed_sales(wh: Warehouse, landing: DataFrame, reload_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Add good sales that landed more than ``reload_days`` after their date to the fact; return the fact.
 
@@ -305,6 +369,7 @@ __all__ = [
     "STEPS",
     "add_dimension_members",
     "backfill_mart",
+    "expire_customers",
     "cleaned_landing",
     "land_raw_sales",
     "load_fact",
@@ -317,5 +382,8 @@ __all__ = [
     "run_quality_checks",
     "start_summary",
     "structured_rows",
+    "undo_load",
+    "undoable_load",
+    "unify_members",
     "window_dated",
 ]

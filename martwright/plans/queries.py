@@ -498,6 +498,29 @@ def split_members(spark, folder):
     return S.split_members({kind: wh.dimension(kind) for kind in DIMENSIONS}, fact)
 
 
+def unify_members(spark, folder):
+    """The fact after a load, with one name and one key for everything written in several ways."""
+    wh = seeded_warehouse(spark, folder, log=False)
+    jobs.load_structured(wh, landing(spark, folder), LOAD_AS_OF)
+    jobs.load_mart(wh, LOAD_AS_OF)
+    return jobs.unify_members(wh)
+
+
+def undo_load(spark, folder):
+    """The fact after two nightly loads of which the second was taken back."""
+    wh = seeded_warehouse(spark, folder)
+    jobs.nightly_load(wh, landing(spark, folder), LOAD_AS_OF, LOG_RUN_TS)
+    bad = jobs.undoable_load(wh, landing(spark, folder, delivery="sales_relanding"), LOAD_AS_OF, LOG_RUN_TS)
+    return jobs.undo_load(wh, bad)
+
+
+def expire_customers(spark, folder):
+    """The mart without the personal data of customers who stopped buying."""
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    wh.seed(dimensions={"customer": read_table(spark, folder, "dm_customer")}, fact=mart_history(spark, folder))
+    return jobs.expire_customers(wh, CHECK_AS_OF)
+
+
 # -- replication ----------------------------------------------------------------------------
 
 

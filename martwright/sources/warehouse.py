@@ -8,9 +8,11 @@ Layout (each entry is a folder of Parquet files):
                        undated rows), ``outcome=quarantined`` the landing rows
                        that could not be parsed
 ``dim_<kind>``         insert-only dimensions, appended
+``next_dim_<kind>``    the members last put in place of a whole dimension
 ``sales_fact``         the fact, one partition per sale date (NULL dates in the
                        default partition) and, below it, per load or stream batch
 ``recovered_sales``    sales added after no daily load could reach them, per recovery
+``before_load``        per load that can be undone, copies of all that it replaced
 ``check_log``          data-quality results, appended
 ``_high_water``        append-only record of the largest id handed out per table
 
@@ -78,6 +80,8 @@ FACT_BATCH, LOAD = "written_by", "load"
 # Marks the one row of a partition that no longer holds sales.
 NO_SALES = "no_sales"
 FACT_PARTITIONS = ["sale_date", FACT_BATCH]
+# Says which rows given to :meth:`Warehouse.change_fact` differ from the stored ones.
+CHANGED = "changed"
 _STORED_FACT_SCHEMA = T.StructType(
     FACT_SCHEMA.fields + [T.StructField(NO_SALES, T.BooleanType(), True), T.StructField(FACT_BATCH, T.StringType(), True)]
 )
@@ -126,6 +130,8 @@ class Warehouse:
         they are read, so they appear with their first load.
         """
         for kind, (key, _, _) in DIMENSIONS.items():
+            if self.exists(f"next_dim_{kind}/_SUCCESS") and not self.exists(f"dim_{kind}/_SUCCESS"):
+                self._put_in_place(kind)
             self._create_if_absent(f"dim_{kind}", dimension_schema(key))
         self._create_if_absent("sales_fact", _STORED_FACT_SCHEMA, FACT_PARTITIONS)
         self._create_if_absent("check_log", CHECK_LOG_SCHEMA)
@@ -208,6 +214,20 @@ class Warehouse:
             self.path(f"dim_{kind}")
         )
 
+    def replace_dimension(self, kind: str, members: DataFrame) -> None:
+        """Store exactly ``members``; ids that leave are not given again. ``members`` may be read from the dimension.
+
+        They are written beside the dimension first, from where :meth:`create_tables`
+        completes a replacement that stopped.
+        """
+        rows = members.select(F.col("id").cast("bigint"), F.col(DIMENSIONS[kind][0]).cast("string"))
+        rows.write.mode("overwrite").parquet(self.path(f"next_dim_{kind}"))
+        self._put_in_place(kind)
+
+    def _put_in_place(self, kind: str) -> None:
+        rows = self._read(f"next_dim_{kind}", dimension_schema(DIMENSIONS[kind][0]))
+        rows.write.mode("overwrite").parquet(self.path(f"dim_{kind}"))
+
     # -- fact: partitioned by sale date ----------------------------------------------
     def fact_by_batch(self) -> DataFrame:
         """The fact's 16 columns and what wrote each row."""
@@ -243,17 +263,53 @@ class Warehouse:
 
         Files of other dates are never touched. Spark replaces only partitions
         that get rows, so each stored partition of the window gets one marker
-        row, which readers skip.
+        row, which readers skip. The rows may say what wrote them first.
         """
         stored = self.fact_by_batch().where(window_or_undated(F.col("sale_date"), start, end))
         markers = stored.select(*FACT_PARTITIONS).distinct().withColumn(NO_SALES, F.lit(True)).checkpoint(eager=True)
-        loaded = rows.select(*FACT_COLUMNS).withColumn(FACT_BATCH, F.lit(LOAD))
+        batch = F.col(FACT_BATCH) if FACT_BATCH in rows.columns else F.lit(LOAD)
+        loaded = rows.select(*FACT_COLUMNS, batch.alias(FACT_BATCH))
         self.write_fact(loaded.unionByName(markers, allowMissingColumns=True))
 
+    def change_fact(self, rows: DataFrame) -> None:
+        """Write back ``rows`` of :meth:`fact_by_batch`; only partitions with a row marked ``changed`` are written."""
+        touched = rows.where(CHANGED).select(F.col("sale_date").alias("_date"), F.col(FACT_BATCH).alias("_batch")).distinct().checkpoint()
+        # One row per stored partition: far less than Spark's own list of the fact's files.
+        in_touched = F.col("sale_date").eqNullSafe(F.col("_date")) & (F.col(FACT_BATCH) == F.col("_batch"))
+        self.write_fact(rows.join(F.broadcast(touched), in_touched, "left_semi").drop(CHANGED).checkpoint())
+
     def fact_in_window(self, start, end) -> DataFrame:
         """The rows that :meth:`replace_fact_window` replaces: dated in ``[start, end]`` or undated."""
         return self.fact_by_batch().where(window_or_undated(F.col("sale_date"), start, end)).select(*FACT_COLUMNS)
 
+    # -- what a load replaced, kept to undo it ----------------------------------------------
+    def keep_state(self, load: int, start, end) -> None:
+        """Copy all that a load for ``[start, end]`` replaces or adds to, but for the check log."""
+        to = self.path(f"before_load/{load}")
+        results = T.StructType([*_LOAD_RESULT_SCHEMA.fields, T.StructField(OUTCOME, T.StringType(), True)])
+        loaded = self._read("load_results", results) if self.exists("load_results") else self.spark.createDataFrame([], results)
+        self.spark.createDataFrame([(start, end)], "first date, last date").write.mode("overwrite").parquet(f"{to}/window")
+        self.landed().write.mode("overwrite").parquet(f"{to}/raw_sales")
+        loaded.write.mode("overwrite").parquet(f"{to}/load_results")
+        for kind in DIMENSIONS:
+            self.dimension(kind).write.mode("overwrite").parquet(f"{to}/dim_{kind}")
+        replaced = self.fact_by_batch().where(window_or_undated(F.col("sale_date"), start, end))
+        replaced.write.mode("overwrite").parquet(f"{to}/sales_fact")
+
+    def has_state(self, load: int) -> bool:
+        """Whether :meth:`keep_state` came to its end, which is the copy of the fact."""
+        return self.exists(f"before_load/{load}/sales_fact/_SUCCESS")
+
+    def restore_state(self, load: int) -> None:
+        """Put back what :meth:`keep_state` copied. High-water marks stay, so ids given since are not given again."""
+        kept = lambda table: self.spark.read.parquet(self.path(f"before_load/{load}/{table}"))
+        start, end = kept("window").first()
+        self.replace_fact_window(kept("sales_fact"), start, end)
+        for kind in DIMENSIONS:
+            self.replace_dimension(kind, kept(f"dim_{kind}"))
+        self.replace_load_results(kept("load_results"))
+        self.replace_raw(kept("raw_sales"))
+
     # -- monthly totals, kept as the changes of each load ---------------------------------
     def write_changes(self, changes: DataFrame, name: str) -> None:
         changes.write.mode("overwrite").parquet(self.path(f"sales_changes/{name}"))
