@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import heavy_keys
+
 
 def _block(time: str, unit: str) -> Column:
     return F.date_trunc(unit, F.col(time))
@@ -95,13 +97,35 @@ def rows_during(periods: DataFrame, start: str, end: str, rows: DataFrame, time:
     return found.select(*periods.columns, (F.coalesce("_to", "total") - F.col("_from")).alias(name))
 
 
-def versions(rows: DataFrame, key: str, time: str, columns: list[str]) -> DataFrame:
+def versions(rows: DataFrame, key: str, time: str, columns: list[str], keys: DataFrame | None = None) -> DataFrame:
     """(key, version, valid_from, valid_to, *columns): the periods in which each key's values stayed the same.
 
     Rows with a NULL key or time are left out. Of different values at the same time the
     greatest counts: columns compared in order, NULL lowest. valid_to is NULL for the last.
+
+    The rows are shuffled once, by key. Only the few keys that are too heavy for one task
+    are split into blocks of time. ``keys`` may pass the keys of all rows, if they are
+    cheaper to read alone, to look for those.
     """
     known = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    heavy = heavy_keys((known if keys is None else keys).select(key))
+    if not heavy:
+        return _versions_by_key(known, key, time, columns)
+    is_heavy = F.col(key).isin(*heavy)
+    usual = _versions_by_key(known.where(~is_heavy), key, time, columns)
+    return usual.unionByName(_versions_by_block(known.where(is_heavy), key, time, columns))
+
+
+def _versions_by_key(known: DataFrame, key: str, time: str, columns: list[str]) -> DataFrame:
+    single = known.repartition(key).groupBy(key, time).agg(F.max(F.struct(*columns)).alias("held"))
+    along = Window.partitionBy(key).orderBy(time)
+    after = single.withColumn("previous", F.lag(F.struct("held")).over(along))
+    changed = after.where(F.col("previous").isNull() | ~F.col("held").eqNullSafe(F.col("previous.held")))
+    version, following = F.row_number().over(along), F.lead(time).over(along)
+    return changed.select(key, version.alias("version"), F.col(time).alias("valid_from"), following.alias("valid_to"), "held.*")
+
+
+def _versions_by_block(known: DataFrame, key: str, time: str, columns: list[str]) -> DataFrame:
     single = known.groupBy(key, time).agg(F.max(F.struct(*columns)).alias("held"))
     after = with_previous(single, [key], time, F.col("held"), "month")
     changed = after.where(~F.col("held").eqNullSafe(F.col("previous"))).drop("previous")

@@ -72,6 +72,25 @@ def test_versions_fold_repeats_and_return_after_a_change(spark):
         (1, 1, at(0), at(70_000), "x", None), (1, 2, at(70_000), at(140_000), "y", 1), (1, 3, at(140_000), None, "x", None), (2, 1, at(1), None, "z", 0)]
 
 
+def test_versions_of_heavy_keys_equal_those_of_others(spark):
+    held = F.when(F.col("n") % 5 < 3, "x").otherwise(F.col("n").cast("string"))
+    # Three thousand rows of each of two keys, five hours apart, and one row of each of many keys.
+    long = spark.range(6000).select((F.col("id") % 2).cast("int").alias("id"), F.expr("id div 2").alias("n"))
+    short = spark.range(10, 3000).select(F.col("id").cast("int"), F.lit(0).cast("long").alias("n"))
+    at_hour = F.lit(T0).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), (F.col("n") * 5).cast("int"))
+    rows = long.unionByName(short).select("id", at_hour.alias("at"), held.alias("name"), F.lit(None).cast("int").alias("other"))
+    assert set(runs.heavy_keys(rows.select("id"))) == {0, 1}
+    by_key = Counter(map(tuple, runs._versions_by_key(rows, "id", "at", ["name", "other"]).collect()))
+    assert Counter(map(tuple, runs.versions(rows, "id", "at", ["name", "other"]).collect())) == by_key
+    assert len(by_key) == 2 * 3 * 600 + 2990
+
+
+def test_versions_shuffle_rows_once(spark):
+    rows = spark.range(1000).select("id", F.lit(T0).cast("timestamp_ntz").alias("at"), F.lit("x").alias("name"))
+    found = runs.versions(rows, "id", "at", ["name"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_kept_totals_equal_a_recount_after_each_load_and_a_stop(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     wh = queries.seeded_warehouse(spark, folder, log=False)
