@@ -107,3 +107,14 @@ def test_load_leaves_files_of_other_dates_alone(spark, scratch):
     wh.replace_fact_window(spark.createDataFrame([{"id": 9, "sale_date": days[1]}], FACT_SCHEMA), days[1], days[2])
     assert {(r["id"], r["sale_date"]) for r in wh.fact().collect()} == {(0, days[0]), (9, days[1])}
     assert kept.collect() == before
+
+
+def test_load_results_are_not_sorted_into_partitions(spark, data_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    landing = queries.landing(spark, os.path.join(data_dir, "sf0.001"))
+    jobs.load_structured(wh, landing, queries.LOAD_AS_OF)
+    files = spark.read.parquet(wh.path("load_results")).inputFiles()
+    assert files and all(f.rsplit("/", 2)[1] == "load_results" for f in files)
+    good = jobs.structured_rows(queries.C.with_cleaned(landing), *rolling_window(queries.LOAD_AS_OF))
+    assert Counter(map(tuple, wh.structured().collect())) == Counter(map(tuple, good.collect()))
+    assert wh.quarantine().where("bad_columns IS NULL").count() == 0 < wh.quarantine().count()
