@@ -5,6 +5,8 @@ import os
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,23 @@ def test_similar_names_equal_all_pairs(spark):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_names_that_many_others_resemble(spark):
+    # More names share the text "x" than are paired where they meet.
+    names = ["x" + a + b for a in "abcdefghijklmno" for b in "abcdefghijklmno"] + ["x", "xabcd"]
+    assert len(names) > matching.PAIRED_AT_ONCE
+    found = matching.similar_names(spark.createDataFrame([("k", n) for n in names], "kind string, name string"), "kind", "name")
+    expected = {("k", min(a, b), max(a, b), edits(a, b)) for a, b in combinations(names, 2) if edits(a, b) <= 2}
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_shortened_names_are_packed_in_eight_bytes_each():
+    names = pd.DataFrame({"id": [1, 2, 3], "name": ["abcdef", "ghijkl", "mn"], "start": [0, 0, 0]})
+    packed = pd.concat(matching._variants(iter([names]), 4, np.uint32))
+    # Six different characters leave 1 + 6 + 15 texts, two leave 1 + 2 + 1.
+    assert packed["keys"].map(len).sum() + packed["ids"].map(len).sum() == 8 * (22 + 22 + 4)
+    assert packed["bucket"].between(0, 3).all() and len(packed) <= 2 * 4
+
+
 def test_differing_rows_reads_only_ranges_that_differ(spark):
     mart = spark.range(5000).select("id", (F.col("id") % 7).alias("x"), F.when(F.col("id") % 3 > 0, "a").alias("y"))
     assert matching.differing_rows(mart, mart).collect() == []
